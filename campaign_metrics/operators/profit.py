@@ -146,18 +146,18 @@ def day_spend_totals(spend: DataFrame, taxed: DataFrame) -> DataFrame:
     )
 
 
-def profit_rollup(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame, keys: list) -> DataFrame:
-    """Totals over redeemed taxed lines per group in ``keys``.
+def used_line_totals(taxed: DataFrame, spend: DataFrame, keys: list, with_orders: bool = True) -> DataFrame:
+    """Exact totals over redeemed taxed lines per group in ``keys``, before any rounding.
 
     Each line counts once per spend row of its day (once when its day has no
-    spend row). Revenue and discount are exact sums of the rounded line
-    values; cost and each channel's allocated spend are exact sums rounded to
-    1 place. Redeemed lines are first summed per (group, day, order), which
+    spend row). Redeemed lines are first summed per (group, day, order), which
     collapses repeated lines map-side, and then meet the per-day spend totals:
     a group's share of a day's spend is its revenue times the day's spend over
-    the day's revenue, so spend is never joined to individual lines.
+    the day's revenue, so spend is never joined to individual lines. The
+    day's revenue covers the taxed lines of every status. ``order_count``
+    (distinct order ids) is included when ``with_orders`` is set.
     """
-    costed = line_costs(taxed_lines(sales, coupons, tax))
+    costed = line_costs(taxed)
     used = costed.where(is_redeemed(F.col("Coupon_Status")))
     per_order_day = used.groupBy(*keys, "Transaction_Date_fmt", "Transaction_ID").agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -173,17 +173,42 @@ def profit_rollup(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: D
     def allocated(total: str) -> Column:
         return F.when(day_revenue > 0, spend_share(F.col("_revenue"), F.col(total), day_revenue)).otherwise(ZERO)
 
-    return joined.groupBy(*keys).agg(
-        F.count_distinct("Transaction_ID").alias("order_count"),
+    totals = [
         F.sum(F.col("_lines") * F.coalesce(F.col("spend_rows"), F.lit(1))).cast("bigint").alias("coupon_used_count"),
         F.sum(F.col("_revenue").cast("decimal(28,1)") * copies).cast("decimal(38,1)").alias("total_revenue_after_discount"),
         F.sum(F.col("_discount").cast("decimal(28,1)") * copies).cast("decimal(38,1)").alias("total_discount"),
-        F.round(F.sum(F.col("_cogs").cast("decimal(28,12)") * copies), 1).cast("decimal(38,1)").alias("total_cogs"),
-        F.round(F.sum(allocated("online_total")), 1).cast("decimal(38,1)").alias("total_online_ad_spend"),
-        F.round(F.sum(allocated("offline_total")), 1).cast("decimal(38,1)").alias("total_offline_ad_spend"),
+        F.sum(F.col("_cogs").cast("decimal(28,12)") * copies).cast("decimal(38,12)").alias("cogs_exact"),
+        F.sum(allocated("online_total")).cast("decimal(38,16)").alias("online_exact"),
+        F.sum(allocated("offline_total")).cast("decimal(38,16)").alias("offline_exact"),
+    ]
+    if with_orders:
+        totals.insert(0, F.count_distinct("Transaction_ID").alias("order_count"))
+    return joined.groupBy(*keys).agg(*totals)
+
+
+def round_totals(totals: DataFrame, keys: list) -> DataFrame:
+    """Round exact cost and allocated-spend totals half away from zero to 1 place."""
+    counts = [c for c in ("order_count", "coupon_used_count") if c in totals.columns]
+    return totals.select(
+        *keys,
+        *counts,
+        "total_revenue_after_discount",
+        "total_discount",
+        F.round("cogs_exact", 1).cast("decimal(38,1)").alias("total_cogs"),
+        F.round("online_exact", 1).cast("decimal(38,1)").alias("total_online_ad_spend"),
+        F.round("offline_exact", 1).cast("decimal(38,1)").alias("total_offline_ad_spend"),
     )
 
 
+def profit_rollup(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame, keys: list) -> DataFrame:
+    """Totals over redeemed taxed lines per group in ``keys``.
+
+    Revenue and discount are exact sums of the rounded line values; cost and
+    each channel's allocated spend are exact sums rounded to 1 place.
+    """
+    return round_totals(used_line_totals(taxed_lines(sales, coupons, tax), spend, keys), keys)
+
+
 def profit_metrics(rollup: DataFrame) -> DataFrame:
     """Add ``net_profit`` (2 places) and ``profit_margin`` (percent, 2 places, null at zero revenue)."""
     revenue = F.col("total_revenue_after_discount")
