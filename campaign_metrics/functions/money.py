@@ -15,7 +15,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REDEEMED = "Used"  # the only status text that means the coupon was applied
-CENT = F.lit(Decimal("0.01"))
+
+
+def cent() -> Column:
+    """The decimal 0.01; multiplying by it keeps decimal arithmetic exact."""
+    return F.lit(Decimal("0.01"))
+
+
+def zero() -> Column:
+    """A decimal zero."""
+    return F.lit(Decimal("0"))
 
 
 def is_redeemed(status: Column) -> Column:
@@ -30,9 +39,7 @@ def gross_amount(price: Column, quantity: Column) -> Column:
 
 def discount_amount(price: Column, quantity: Column, pct: Column, status: Column) -> Column:
     """Discount of a line: gross times pct/100 when redeemed, else 0."""
-    return F.when(is_redeemed(status), gross_amount(price, quantity) * pct * CENT).otherwise(
-        F.lit(Decimal("0"))
-    )
+    return F.when(is_redeemed(status), gross_amount(price, quantity) * pct * cent()).otherwise(zero())
 
 
 def revenue_after_discount(price: Column, quantity: Column, pct: Column, status: Column) -> Column:

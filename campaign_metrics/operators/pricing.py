@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_metrics.functions.money import (
-    CENT,
+    cent,
     discount_amount,
     gross_amount,
     is_redeemed,
@@ -44,7 +44,7 @@ def price_lines_over_category_offers(sales: DataFrame, coupons: DataFrame) -> Da
     offers, pct_total = F.col("offer_count").cast("int"), F.col("pct_total").cast("int")
     revenue = F.when(
         is_redeemed(F.col("Coupon_Status")),
-        gross * offers - gross * pct_total * CENT,
+        gross * offers - gross * pct_total * cent(),
     ).otherwise(gross * offers)
     return sales.join(totals, ["Product_Category"], "inner").withColumn("revenue_after_discount", revenue)
 

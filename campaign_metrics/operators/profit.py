@@ -20,18 +20,16 @@ only through per-day aggregates, which are small and broadcast.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_metrics.functions.money import CENT, as_percent_text, exact_ratio, is_redeemed
+from campaign_metrics.functions.money import as_percent_text, cent, exact_ratio, is_redeemed, zero
 from campaign_metrics.operators.eligibility import attach_coupons
 from campaign_metrics.operators.joins import bounded_broadcast
 from campaign_metrics.operators.pricing import price_lines
 from campaign_metrics.operators.spend import spend_by_day
 
-ZERO = F.lit(Decimal("0"))
 
 
 def with_order_line_counts(lines: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def daily_spend_base(spend: DataFrame, taxed: DataFrame) -> DataFrame:
         "Date_fmt",
         "Online_Spend",
         "Offline_Spend",
-        F.coalesce(F.col("_revenue"), ZERO).cast("decimal(38,1)").alias("total_daily_revenue"),
+        F.coalesce(F.col("_revenue"), zero()).cast("decimal(38,1)").alias("total_daily_revenue"),
     )
 
 
@@ -96,7 +94,7 @@ def allocate_spend(taxed: DataFrame, spend: DataFrame) -> DataFrame:
     day_revenue, r = F.col("total_daily_revenue"), F.col("revenue_after_discount")
 
     def allocated(channel: str) -> Column:
-        return F.when(day_revenue > 0, spend_share(r, F.col(channel), day_revenue)).otherwise(ZERO)
+        return F.when(day_revenue > 0, spend_share(r, F.col(channel), day_revenue)).otherwise(zero())
 
     return taxed.join(days, F.col("Transaction_Date_fmt") == F.col("_day"), "left").withColumns(
         {
@@ -111,8 +109,8 @@ def line_cost(delivery: Column, line_count: Column, revenue: Column, gst: Column
 
     Null revenue gives a null cost.
     """
-    delivery_share = (F.coalesce(delivery, ZERO) / line_count).cast("decimal(28,12)")
-    tax = (revenue.cast("decimal(20,1)") * F.coalesce(gst, F.lit(0)) * CENT).cast("decimal(28,3)")
+    delivery_share = (F.coalesce(delivery, zero()) / line_count).cast("decimal(28,12)")
+    tax = (revenue.cast("decimal(20,1)") * F.coalesce(gst, F.lit(0)) * cent()).cast("decimal(28,3)")
     return delivery_share + tax
 
 
@@ -141,7 +139,7 @@ def day_spend_totals(spend: DataFrame, taxed: DataFrame) -> DataFrame:
             "spend_rows",
             "online_total",
             "offline_total",
-            F.coalesce(F.col("_revenue"), ZERO).alias("day_revenue"),
+            F.coalesce(F.col("_revenue"), zero()).alias("day_revenue"),
         )
     )
 
@@ -171,7 +169,7 @@ def used_line_totals(taxed: DataFrame, spend: DataFrame, keys: list, with_orders
     day_revenue = F.col("day_revenue")
 
     def allocated(total: str) -> Column:
-        return F.when(day_revenue > 0, spend_share(F.col("_revenue"), F.col(total), day_revenue)).otherwise(ZERO)
+        return F.when(day_revenue > 0, spend_share(F.col("_revenue"), F.col(total), day_revenue)).otherwise(zero())
 
     totals = [
         F.sum(F.col("_lines") * F.coalesce(F.col("spend_rows"), F.lit(1))).cast("bigint").alias("coupon_used_count"),
@@ -282,15 +280,15 @@ def allocation_conservation_check(sales: DataFrame, coupons: DataFrame, tax: Dat
         .where(F.col("_day").isNotNull())
         .groupBy(F.col("Transaction_Date_fmt").alias("_alloc_day"))
         .agg(
-            F.sum(F.coalesce(F.col("allocated_online_spend"), ZERO)).alias("_on"),
-            F.sum(F.coalesce(F.col("allocated_offline_spend"), ZERO)).alias("_off"),
+            F.sum(F.coalesce(F.col("allocated_online_spend"), zero())).alias("_on"),
+            F.sum(F.coalesce(F.col("allocated_offline_spend"), zero())).alias("_off"),
         )
     )
     days = day_spend_totals(spend, taxed)
-    online = F.coalesce(F.col("online_total"), ZERO).cast("decimal(38,2)")
+    online = F.coalesce(F.col("online_total"), zero()).cast("decimal(38,2)")
     offline = F.coalesce(F.col("offline_total"), F.lit(0)).cast("bigint")
-    alloc_on = F.coalesce(F.col("_on"), ZERO).cast("double")
-    alloc_off = F.coalesce(F.col("_off"), ZERO).cast("double")
+    alloc_on = F.coalesce(F.col("_on"), zero()).cast("double")
+    alloc_off = F.coalesce(F.col("_off"), zero()).cast("double")
     tolerance = F.lit(1e-6)
     balanced = (F.col("day_revenue") <= 0) | (
         (F.abs(alloc_on - online.cast("double")) <= tolerance) & (F.abs(alloc_off - offline.cast("double")) <= tolerance)
@@ -338,17 +336,17 @@ def unallocated_spend(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spen
     )
     return idle_by_year.join(unredeemed_by_year, ["Year"], "left").select(
         "Year",
-        F.coalesce(F.col("_idle_on"), ZERO).cast("decimal(38,2)").alias("idle_online"),
+        F.coalesce(F.col("_idle_on"), zero()).cast("decimal(38,2)").alias("idle_online"),
         F.coalesce(F.col("_idle_off"), F.lit(0)).cast("bigint").alias("idle_offline"),
-        F.coalesce(F.col("_un_on"), ZERO).cast("double").alias("unredeemed_online"),
-        F.coalesce(F.col("_un_off"), ZERO).cast("double").alias("unredeemed_offline"),
+        F.coalesce(F.col("_un_on"), zero()).cast("double").alias("unredeemed_online"),
+        F.coalesce(F.col("_un_off"), zero()).cast("double").alias("unredeemed_offline"),
     )
 
 
 def delivery_share_check(sales: DataFrame, coupons: DataFrame, tax: DataFrame) -> DataFrame:
     """Per order among taxed lines: line count, charge range, and the sum of the lines' delivery shares."""
     taxed = taxed_lines(sales, coupons, tax).where(F.col("Transaction_ID").isNotNull())
-    share = (F.coalesce(F.col("Delivery_Charges"), ZERO) / F.col("transaction_line_count")).cast("decimal(28,12)")
+    share = (F.coalesce(F.col("Delivery_Charges"), zero()) / F.col("transaction_line_count")).cast("decimal(28,12)")
     checked = taxed.groupBy("Transaction_ID").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("Delivery_Charges").alias("charge_min"),
