@@ -22,13 +22,19 @@ def mdy_is_valid(text: Column) -> Column:
 
 
 def parse_mdy_strict(text: Column, what: str) -> Column:
-    """Like :func:`parse_mdy`, but a non-null text that is not a date fails the job."""
-    parsed = parse_mdy(text)
-    return F.when(text.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {what}: '"), text, F.lit("'")))
-    )
+    """Like :func:`parse_mdy`, but a non-null text that is not a date fails the job.
+
+    The text is parsed once: the failure branch is only reached when the
+    parse gave null, and it checks the text alone.
+    """
+    failure = F.raise_error(F.concat(F.lit(f"malformed {what}: '"), text, F.lit("'"))).cast("date")
+    return F.coalesce(parse_mdy(text), F.when(text.isNotNull(), failure))
+
+
+# English three-letter month names, January first.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
 def month_name(date: Column) -> Column:
-    """English three-letter month name, ``Jan`` to ``Dec``."""
-    return F.date_format(date, "MMM")
+    """English three-letter month name, ``Jan`` to ``Dec`` (a lookup, cheaper than date formatting)."""
+    return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(date))
