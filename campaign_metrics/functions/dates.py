@@ -37,4 +37,5 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 
 def month_name(date: Column) -> Column:
     """English three-letter month name, ``Jan`` to ``Dec`` (a lookup, cheaper than date formatting)."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(date))
+    number = F.month(date)
+    return F.when(number.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), number))
