@@ -2,8 +2,8 @@
 
 The chain, for lines that have both a coupon offer and a tax rate:
 
-1. ``taxed_lines``: price each line, rounded to 1 place, and count the lines
-   of its order (all statuses).
+1. ``taxed_base``: price each line, rounded to 1 place; ``taxed_lines`` also
+   counts the lines of its order (all statuses).
 2. ``daily_spend_base``: attach to every spend row the revenue of its day's
    taxed lines (all statuses).
 3. ``allocate_spend``: give each line its revenue share of each spend row of
@@ -45,12 +45,20 @@ def with_order_line_counts(lines: DataFrame) -> DataFrame:
     return lines.join(counts, F.col("Transaction_ID").eqNullSafe(F.col("_order")), "inner").drop("_order")
 
 
-def taxed_lines(sales: DataFrame, coupons: DataFrame, tax: DataFrame) -> DataFrame:
-    """Coupon-eligible lines with a tax row, revenue and discount rounded to 1 place, and order line counts."""
+def taxed_base(sales: DataFrame, coupons: DataFrame, tax: DataFrame) -> DataFrame:
+    """Coupon-eligible lines with a tax row, revenue and discount rounded to 1 place.
+
+    Day totals and spend allocation need nothing more; only costs need the
+    order line count, which costs a shuffle by order id.
+    """
     priced = price_lines(attach_coupons(sales, coupons), round_to=1)
     rates = bounded_broadcast(tax.select("Product_Category", "GST_fmt"))
-    taxed = priced.join(rates, ["Product_Category"], "inner")
-    return with_order_line_counts(taxed)
+    return priced.join(rates, ["Product_Category"], "inner")
+
+
+def taxed_lines(sales: DataFrame, coupons: DataFrame, tax: DataFrame) -> DataFrame:
+    """Taxed coupon-eligible lines with the number of such lines in their order."""
+    return with_order_line_counts(taxed_base(sales, coupons, tax))
 
 
 def daily_revenue(taxed: DataFrame) -> DataFrame:
@@ -144,7 +152,9 @@ def day_spend_totals(spend: DataFrame, taxed: DataFrame) -> DataFrame:
     )
 
 
-def used_line_totals(taxed: DataFrame, spend: DataFrame, keys: list, with_orders: bool = True) -> DataFrame:
+def used_line_totals(
+    taxed: DataFrame, spend: DataFrame, keys: list, with_orders: bool = True, counted: DataFrame | None = None
+) -> DataFrame:
     """Exact totals over redeemed taxed lines per group in ``keys``, before any rounding.
 
     Each line counts once per spend row of its day (once when its day has no
@@ -154,8 +164,12 @@ def used_line_totals(taxed: DataFrame, spend: DataFrame, keys: list, with_orders
     the day's revenue, so spend is never joined to individual lines. The
     day's revenue covers the taxed lines of every status. ``order_count``
     (distinct order ids) is included when ``with_orders`` is set.
+
+    ``taxed`` are lines as :func:`taxed_base` gives them; ``counted`` are the
+    same lines with ``transaction_line_count`` when the caller has counted
+    them already, otherwise they are counted here.
     """
-    costed = line_costs(taxed)
+    costed = line_costs(counted if counted is not None else with_order_line_counts(taxed))
     used = costed.where(is_redeemed(F.col("Coupon_Status")))
     per_order_day = used.groupBy(*keys, "Transaction_Date_fmt", "Transaction_ID").agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -163,7 +177,7 @@ def used_line_totals(taxed: DataFrame, spend: DataFrame, keys: list, with_orders
         F.sum("discount_amount").alias("_discount"),
         F.sum("per_row_cogs").alias("_cogs"),
     )
-    days = bounded_broadcast(day_spend_totals(spend, costed), witness=spend)
+    days = bounded_broadcast(day_spend_totals(spend, taxed), witness=spend)
     joined = per_order_day.join(days, F.col("Transaction_Date_fmt") == F.col("_day"), "left")
     copies = F.coalesce(F.col("spend_rows"), F.lit(1)).cast("decimal(9,0)")
     day_revenue = F.col("day_revenue")
@@ -204,7 +218,7 @@ def profit_rollup(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: D
     Revenue and discount are exact sums of the rounded line values; cost and
     each channel's allocated spend are exact sums rounded to 1 place.
     """
-    return round_totals(used_line_totals(taxed_lines(sales, coupons, tax), spend, keys), keys)
+    return round_totals(used_line_totals(taxed_base(sales, coupons, tax), spend, keys), keys)
 
 
 def profit_metrics(rollup: DataFrame) -> DataFrame:
@@ -274,7 +288,7 @@ def discount_profit(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend:
 
 def allocation_conservation_check(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
     """Per spend day: its spend, its taxed-line revenue, the spend allocated to its lines, and whether they balance."""
-    taxed = taxed_lines(sales, coupons, tax)
+    taxed = taxed_base(sales, coupons, tax)
     allocated = (
         allocate_spend(taxed, spend)
         .where(F.col("_day").isNotNull())
@@ -311,7 +325,7 @@ def unallocated_spend(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spen
     day, and each day's allocation is that revenue times the day's spend over
     the day's revenue.
     """
-    taxed = taxed_lines(sales, coupons, tax)
+    taxed = taxed_base(sales, coupons, tax)
     base = daily_spend_base(spend, taxed).where(F.col("Date_fmt").isNotNull())
     idle = F.col("total_daily_revenue") <= 0
     idle_by_year = base.groupBy(F.year("Date_fmt").alias("Year")).agg(

@@ -38,13 +38,13 @@ def taxed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_spend_base(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every spend row with the revenue of its day's taxed coupon-eligible lines."""
     t = load_clean_inputs(spark, input_dir)
-    return profit_ops.daily_spend_base(t.spend, profit_ops.taxed_lines(t.sales, t.coupons, t.tax))
+    return profit_ops.daily_spend_base(t.spend, profit_ops.taxed_base(t.sales, t.coupons, t.tax))
 
 
 def allocate_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each taxed line's revenue share of each spend row of its day."""
     t = load_clean_inputs(spark, input_dir)
-    taxed = profit_ops.taxed_lines(t.sales, t.coupons, t.tax)
+    taxed = profit_ops.taxed_base(t.sales, t.coupons, t.tax)
     return profit_ops.allocate_spend(taxed, t.spend).select(
         "Transaction_ID",
         "Transaction_Date_fmt",
