@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campaign_metrics.functions.money import is_redeemed
 from campaign_metrics.functions.segments import tenure_segment
+from campaign_metrics.functions.sketches import approx_distinct
 from campaign_metrics.operators.eligibility import attach_coupons
 
 
@@ -52,9 +53,9 @@ def audience_size(audience: DataFrame) -> DataFrame:
     return audience.agg(F.count(F.lit(1)).alias("customer_count"))
 
 
-def approximate_audience_size(audience: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the number of distinct customers on a list."""
-    return audience.agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customer_count"))
+def approximate_audience_size(audience: DataFrame) -> DataFrame:
+    """One row: a HyperLogLog sketch estimate of the number of distinct customers on a list."""
+    return audience.agg(approx_distinct("CustomerID").alias("customer_count"))
 
 
 def audience_profile(audience: DataFrame, customers: DataFrame) -> DataFrame:

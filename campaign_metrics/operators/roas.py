@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from campaign_metrics.functions.money import exact_ratio, nonzero_divisor
 from campaign_metrics.functions.segments import tenure_segment
+from campaign_metrics.functions.sketches import approx_distinct
 from campaign_metrics.operators.eligibility import attach_coupons
 from campaign_metrics.operators.orders import monthly_orders, period_orders
 from campaign_metrics.operators.pricing import price_lines, price_lines_over_category_offers
@@ -115,14 +116,13 @@ def segment_revenue(
     customers: DataFrame,
     match_month: bool = False,
     approximate: bool = False,
-    rsd: float = 0.004,
 ) -> DataFrame:
     """Distinct buyers and discounted revenue per tenure segment, gender and year.
 
     Highest revenue first, nulls first. By default each line counts once per
     offer of its category, whatever the month; ``match_month=True`` prices it
     by its own month's offer. With ``approximate`` the buyer count is a
-    HyperLogLog++ estimate; revenue stays exact.
+    HyperLogLog sketch estimate; revenue stays exact.
     """
     per_customer = _customer_year_revenue(_priced_for_reach(sales, coupons, match_month))
     people = customers.select(
@@ -130,11 +130,7 @@ def segment_revenue(
     )
     # Customer ids are unique in the shopper table and the pre-aggregate has one
     # row per customer and year, so each row of a group is a distinct buyer.
-    buyers = (
-        F.approx_count_distinct("CustomerID", rsd).cast("double")
-        if approximate
-        else F.count(F.lit(1)).cast("bigint")
-    )
+    buyers = approx_distinct("CustomerID") if approximate else F.count(F.lit(1)).cast("bigint")
     return (
         per_customer.join(people, ["CustomerID"], "inner")
         .groupBy("tenure_segment", "Gender", "Year")
@@ -146,14 +142,17 @@ def segment_revenue(
     )
 
 
-def location_buyers(sales: DataFrame, coupons: DataFrame, customers: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Estimated distinct buying customers per (year, location), offers matched by month."""
-    eligible = attach_coupons(sales, coupons)
-    buyers = eligible.select("CustomerID", F.year("Transaction_Date_fmt").alias("Year")).distinct()
+def location_buyers(sales: DataFrame, coupons: DataFrame, customers: DataFrame) -> DataFrame:
+    """Estimated distinct buying customers per (year, location), offers matched by month.
+
+    Lines are first reduced to one row per (customer, year) map-side, then
+    meet the customer table; each group's buyers are counted with a sketch.
+    """
+    per_customer = _customer_year_revenue(price_lines(attach_coupons(sales, coupons)))
     return (
-        buyers.join(customers.select("CustomerID", "Location"), ["CustomerID"], "inner")
+        per_customer.join(customers.select("CustomerID", "Location"), ["CustomerID"], "inner")
         .groupBy("Year", "Location")
-        .agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customer_count"))
+        .agg(approx_distinct("CustomerID").alias("customer_count"))
     )
 
 
