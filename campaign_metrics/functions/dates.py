@@ -39,3 +39,9 @@ def month_name(date: Column) -> Column:
     """English three-letter month name, ``Jan`` to ``Dec`` (a lookup, cheaper than date formatting)."""
     number = F.month(date)
     return F.when(number.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), number))
+
+
+def month_number_of_name(name: Column) -> Column:
+    """1 for ``Jan`` to 12 for ``Dec``; null for any other text or a null."""
+    position = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), name).cast("int")
+    return F.when(position > 0, position)

@@ -6,12 +6,17 @@ that month of every year. Category text is matched exactly.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaign_metrics.functions.dates import month_number_of_name
 from campaign_metrics.operators.joins import bounded_broadcast
 
 OFFER_COLUMNS = ["Month", "Product_Category", "Coupon_Code", "Discount_pct"]
+# Stand-in for a missing line date in a never-taken branch.
+NEVER_USED_DATE = datetime.date(1970, 1, 1)
 
 
 def attach_coupons(sales: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -20,9 +25,38 @@ def attach_coupons(sales: DataFrame, coupons: DataFrame) -> DataFrame:
     Lines with a null date, or whose category has no offer that month, drop out.
     The offer table is small and fixed in size, so it is broadcast once its
     size has been checked, and the join runs map-side with no shuffle.
+
+    The lines' month name is derived from their month number, so matching the
+    offer's month name is matching its month number. The lines' side of the
+    key is never null (a line without a date gets 0, which no offer has):
+    otherwise the planner would add a not-null filter on the derived month
+    and parse every date twice, once for the filter and once for the column.
     """
-    offers = bounded_broadcast(coupons.select(*OFFER_COLUMNS))
-    return sales.join(offers, ["Product_Category", "Month"], "inner")
+    offers = bounded_broadcast(
+        coupons.select(
+            F.col("Product_Category").alias("_offer_category"),
+            month_number_of_name(F.col("Month")).alias("_offer_month"),
+            "Coupon_Code",
+            "Discount_pct",
+        )
+    )
+    line_month = F.coalesce(F.col("Month_Num"), F.lit(0))
+    joined = sales.join(
+        offers,
+        (F.col("Product_Category") == F.col("_offer_category")) & (line_month == F.col("_offer_month")),
+        "inner",
+    )
+    # Every joined line has a date, so the coalesces below never take effect. They
+    # restate the date columns as never null, which keeps the planner from pushing
+    # not-null filters for later joins on year or month down to the scan, where
+    # each would parse the date text once more.
+    restated = {
+        "Transaction_Date_fmt": F.coalesce(F.col("Transaction_Date_fmt"), F.lit(NEVER_USED_DATE)),
+        "Month": F.coalesce(F.col("Month"), F.lit("")),
+        "Month_Num": F.coalesce(F.col("Month_Num"), F.lit(0)),
+    }
+    rest = [restated.get(c, F.col(c)).alias(c) for c in sales.columns if c not in ("Product_Category", "Month")]
+    return joined.select("Product_Category", restated["Month"].alias("Month"), *rest, "Coupon_Code", "Discount_pct")
 
 
 def attach_coupons_by_category(sales: DataFrame, coupons: DataFrame) -> DataFrame:
