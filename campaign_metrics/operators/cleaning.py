@@ -7,6 +7,8 @@ fails the job rather than turning silently into a null.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,34 @@ def clean_tax(gst_rates: DataFrame) -> DataFrame:
 def segment_customers(shoppers: DataFrame) -> DataFrame:
     """Add ``tenure_segment``: New, Established or Loyal."""
     return shoppers.withColumn("tenure_segment", tenure_segment(F.col("Tenure_Months")))
+
+
+# Stand-in for a missing line date in a branch that is never taken.
+NEVER_USED_DATE = datetime.date(1970, 1, 1)
+
+
+def restate_known_dates(lines: DataFrame) -> DataFrame:
+    """Cleaned lines known to have a date, with their date columns marked never null.
+
+    The coalesces never take effect. They tell the planner that the columns
+    cannot be null, so it adds no not-null filters for later joins on year or
+    month; such filters would be pushed down to the scan, where each parses
+    the date text once more.
+    """
+    return lines.withColumns(
+        {
+            "Transaction_Date_fmt": F.coalesce(F.col("Transaction_Date_fmt"), F.lit(NEVER_USED_DATE)),
+            "Month": F.coalesce(F.col("Month"), F.lit("")),
+            "Month_Num": F.coalesce(F.col("Month_Num"), F.lit(0)),
+        }
+    )
+
+
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """Cleaned lines that have a date.
+
+    A cleaned line's date is null exactly when its date text is null (a
+    malformed text fails the job), so the cheap test on the text selects them
+    and reaches the parquet scan as a pushed filter.
+    """
+    return restate_known_dates(sales.where(F.col("Transaction_Date").isNotNull()))

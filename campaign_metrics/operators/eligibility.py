@@ -6,17 +6,14 @@ that month of every year. Category text is matched exactly.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_metrics.functions.dates import month_number_of_name
+from campaign_metrics.operators.cleaning import restate_known_dates
 from campaign_metrics.operators.joins import bounded_broadcast
 
 OFFER_COLUMNS = ["Month", "Product_Category", "Coupon_Code", "Discount_pct"]
-# Stand-in for a missing line date in a never-taken branch.
-NEVER_USED_DATE = datetime.date(1970, 1, 1)
 
 
 def attach_coupons(sales: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -46,17 +43,9 @@ def attach_coupons(sales: DataFrame, coupons: DataFrame) -> DataFrame:
         (F.col("Product_Category") == F.col("_offer_category")) & (line_month == F.col("_offer_month")),
         "inner",
     )
-    # Every joined line has a date, so the coalesces below never take effect. They
-    # restate the date columns as never null, which keeps the planner from pushing
-    # not-null filters for later joins on year or month down to the scan, where
-    # each would parse the date text once more.
-    restated = {
-        "Transaction_Date_fmt": F.coalesce(F.col("Transaction_Date_fmt"), F.lit(NEVER_USED_DATE)),
-        "Month": F.coalesce(F.col("Month"), F.lit("")),
-        "Month_Num": F.coalesce(F.col("Month_Num"), F.lit(0)),
-    }
-    rest = [restated.get(c, F.col(c)).alias(c) for c in sales.columns if c not in ("Product_Category", "Month")]
-    return joined.select("Product_Category", restated["Month"].alias("Month"), *rest, "Coupon_Code", "Discount_pct")
+    # Every joined line has a date (a dateless line's key 0 matches no offer).
+    rest = [c for c in sales.columns if c not in ("Product_Category", "Month")]
+    return restate_known_dates(joined.select("Product_Category", "Month", *rest, "Coupon_Code", "Discount_pct"))
 
 
 def attach_coupons_by_category(sales: DataFrame, coupons: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from campaign_metrics.functions.money import exact_ratio, nonzero_divisor
 from campaign_metrics.functions.segments import tenure_segment
 from campaign_metrics.functions.sketches import approx_distinct
+from campaign_metrics.operators.cleaning import dated_sales
 from campaign_metrics.operators.eligibility import attach_coupons
 from campaign_metrics.operators.orders import monthly_orders, period_orders
 from campaign_metrics.operators.pricing import price_lines, price_lines_over_category_offers
@@ -97,7 +98,8 @@ def location_roas(
     so counts once per offer; ``match_month=True`` prices each line by its own
     month's offer. Unordered. A zero share fails the job.
     """
-    revenue = revenue_by_year_location(sales, coupons, customers, match_month)
+    # Dateless lines have no year and so meet no year's share.
+    revenue = revenue_by_year_location(dated_sales(sales), coupons, customers, match_month)
     share = annual_spend_share(spend)
     return revenue.join(share, ["Year"], "inner").select(
         "Year",
