@@ -72,3 +72,23 @@ def test_category_reports_do_not_multiply_lines(spark, small_inputs):
     # Pricing a line against every offer of its category is done with one row per line.
     plan = revenue.segment_revenue(spark, small_inputs)._jdf.queryExecution().optimizedPlan().toString()
     assert "count(1) AS offer_count" in plan and "sum(Discount_pct" in plan
+
+
+def test_order_dates_are_parsed_once_per_scan(spark, small_inputs):
+    # Joins on the derived month or year must not put a second date parse in a filter at the scan.
+    for df in (
+        revenue.monthly_roas(spark, small_inputs),
+        revenue.location_roas(spark, small_inputs),
+        revenue.cost_per_order(spark, small_inputs),
+        revenue.monthly_efficiency(spark, small_inputs),
+        coupons.coupon_profit(spark, small_inputs),
+    ):
+        plan = _plan(df)
+        scans = plan.count("order_lines.parquet")
+        assert scans > 0
+        assert plan.count("gettimestamp(Transaction_Date") == scans
+
+
+def test_dated_lines_are_selected_by_their_date_text(spark, small_inputs):
+    plan = _plan(revenue.monthly_orders(spark, small_inputs))
+    assert "PushedFilters: [IsNotNull(Transaction_Date)]" in plan
