@@ -60,10 +60,9 @@ def dropped_lines(
     counted per customer before the customer table is consulted, so the
     shopper join sees one row per customer rather than every line.
     """
-    line_date = parse_mdy(F.col("Transaction_Date"))
     lines = order_lines.select(
-        "CustomerID", "Product_Category", line_date.alias("_date"), month_name(line_date).alias("_month")
-    )
+        "CustomerID", "Product_Category", parse_mdy(F.col("Transaction_Date")).alias("_date")
+    ).withColumn("_month", month_name(F.col("_date")))
     offer_keys = bounded_broadcast(
         coupons.select(F.col("Product_Category").alias("_oc"), F.col("Month").alias("_om"), F.lit(True).alias("_has_offer")).distinct(),
         witness=coupons,
