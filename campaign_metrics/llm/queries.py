@@ -2,17 +2,116 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_metrics.llm import simhash
+from campaign_metrics.llm import (
+    bit_sliced,
+    bpe,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    suffix_tree,
+    toxicity,
+)
+
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# Share of tokens that each quality grade is to have after mixing: 0 is poor text, 1 is good text.
+QUALITY_WEIGHTS = {0: 0.1, 1: 0.9}
 
 
 def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def _remainder(parts: int) -> Column:
+    """Deals documents into ``parts`` folds by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))
+
+
+def quality_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The known quality grades of documents, as (``doc_id``, ``domain``)."""
+    return _table(spark, input_dir, "labels").select("doc_id", F.col("quality").alias("domain"))
+
+
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+    """The token ranks in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def quality_mixing_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often to take each document for nine tenths of all tokens to be good text.
+
+    Some documents have a known quality grade; a classifier learned from them grades all.
+    """
+    docs, labels = _table(spark, input_dir, "documents"), quality_labels(spark, input_dir)
+    return mixing.mixing_rates(docs, labels, QUALITY_WEIGHTS)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A toxicity score for every document, by a model that never saw the held-out fifth of them."""
+    docs, labels = _table(spark, input_dir, "documents"), _table(spark, input_dir, "labels")
+    machine = toxicity.train(docs, labels.where(_remainder(5) != 0))
+    scores = toxicity.toxicity_scores(docs.select("doc_id", "text"), machine)
+    return scores.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, and digests of its ids and of the text decoded from them."""
+    return bpe.token_digests(_table(spark, input_dir, "documents"), vocabulary())
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The near-duplicate group of every document: three-word shingles, at most three differing bits."""
     groups = simhash.near_duplicate_groups(_table(spark, input_dir, "documents"), shingle_words=3, radius=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def sequence_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's log10 probability by a model that learned from six sevenths of them."""
+    docs = _table(spark, input_dir, "documents")
+    scores = suffix_tree.sequence_scores(docs, docs.where(_remainder(7) != 2))
+    return scores.select("doc_id", (_remainder(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth one, over all vectors."""
+    return bit_sliced.top_inner_products(_table(spark, input_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which documents repeat the text of one with a larger id, apart from the case of A-Z."""
+    return exact_dedup.exact_duplicates(_table(spark, input_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts and a digest for the pattern kinds, and all spans as text."""
+    found = secret_scan.find_secrets(_table(spark, input_dir, "documents"))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+    base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.PATTERNS))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["finish"])), ","
+    )
+    counts = [
+        F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(secret_scan.PATTERNS)
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of every document repeats 13 or more words of an earlier one, and a digest of what stays."""
+    found = substring_dedup.remove_repeats(_table(spark, input_dir, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All documents without the lines of passages that appeared before."""
+    return line_dedup.drop_repeated_lines(_table(spark, input_dir, "documents"))

@@ -2,34 +2,150 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_metrics.llm.storage import stored
 
-# What a credential looks like: pattern, the group that has to be long enough, and that length.
-PATTERNS = {
-    "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        8,
-    ),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
-}
-# Strings that the character models judge: runs of 20 or more of the characters that keys are written in.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# ASCII codes below this one are told apart by the character models.
+ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNED_LENGTH = 8
+# Kinds in the order in which spans with the same start are listed. Runs of one kind of
+# character are taken whole, so a least length in the pattern drops exactly the short ones.
+PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
+KINDS = [*PATTERNS, "random"]
+# Strings that the character models judge: long runs of the characters that keys are written in.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# The models tell ASCII characters apart, so the table of all transitions has a fixed size.
 CODES = 128
-BLOCK = 256
+SMOOTHING = 16
+SPANS = "array<struct<start:int,rank:int,finish:int,value:string>>"
 
 
-def _running_start(lengths: Column, at: Column) -> Column:
-    """The sum of the first ``at`` entries of ``lengths``, from sums of whole blocks and the rest."""
-    total = lambda part: F.aggregate(part, F.lit(0), lambda x, y: x + y)
-    return total(F.slice(lengths, 1, at))
+def _matches(text: str, found: str, pattern: str, rank: int) -> Column:
+    """Where the matches ``found`` of ``pattern`` lie in ``text``, as an array of ``SPANS``.
 
+    The text between the matches is split off, and the lengths of both kinds of
+    pieces are summed from left to right.
+    """
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.col(found).alias("match"))
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches as an array of (start, rank, end, value), too short ones left out."""
-    raise NotImplementedError
+    def step(done: Column, piece: Column) -> Column:
+        start = done["at"] + F.length(piece["before"])
+        finish = start + F.length(piece["match"])
+        span = F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), finish.alias("finish"), piece["match"].alias("value")
+        )
+        spans = F.when(finish.isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct(finish.alias("at"), spans.alias("spans"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    spans = F.aggregate(pieces, start, step, lambda done: done["spans"])
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPANS))
+
+
+def located(docs: DataFrame) -> DataFrame:
+    """``doc_id`` with its pattern matches (``base``) and the strings left to judge (``candidates``).
+
+    Candidates that overlap a pattern match are left out. Offsets count code points.
+    """
+    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    patterns = {**PATTERNS, "random": CANDIDATE}
+    rows = rows.withColumns({k: F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
+    rows = rows.select("doc_id", *[_matches("text", k, p, i).alias(k) for i, (k, p) in enumerate(patterns.items())])
+    value = F.regexp_extract
+    long_enough = F.filter("assign", lambda s: F.length(value(s["value"], ASSIGN, 2)) >= ASSIGNED_LENGTH)
+    rows = rows.select("doc_id", F.array_sort(F.concat(long_enough, "access", "hex")).alias("base"), "random")
+    free = F.filter(
+        "random",
+        lambda s: ~F.exists("base", lambda b: (b["start"] < s["finish"]) & (s["start"] < b["finish"])),
+    )
+    return rows.select("doc_id", "base", free.alias("candidates"))
+
+
+def labelled_samples(found: DataFrame) -> DataFrame:
+    """Strings to learn from, as (``value``, ``secret``): pattern matches against all other long runs.
+
+    Of assignments only the assigned value counts. Equal strings count once, so
+    one that is copied often doesn't outweigh the others.
+    """
+    bare = F.transform(
+        "base", lambda s: F.when(s["rank"] == 0, F.regexp_extract(s["value"], ASSIGN, 2)).otherwise(s["value"])
+    )
+    secrets = found.select(F.explode(bare).alias("value"), F.lit(True).alias("secret"))
+    others = found.select(F.explode("candidates.value").alias("value"), F.lit(False).alias("secret"))
+    return secrets.union(others).distinct()
+
+
+def _transition(text: Column, at: Column) -> Column:
+    """A number for the two characters from position ``at`` (from 1) on."""
+    code = lambda i: F.ascii(F.substring(text, i, F.lit(1))) % CODES
+    return code(at) * CODES + code(at + 1)
+
+
+def _kind(code: Column) -> Column:
+    """Digits, capitals, small letters and other characters, as 0 to 3."""
+    between = lambda a, b: code.between(ord(a), ord(b))
+    return F.when(between("0", "9"), 0).when(between("A", "Z"), 1).when(between("a", "z"), 2).otherwise(3)
+
+
+def character_models(samples: DataFrame) -> DataFrame:
+    """One row with the log-likelihood ratio of every character transition (``ratios``), secrets over others.
+
+    Two first-order Markov models are counted, one per label. Each is smoothed
+    with its own transitions between kinds of characters, so that a change from
+    capital to digit that no sample has still tells something. Without samples
+    all ratios are zero.
+    """
+    steps = samples.where(F.length("value") > 1).select(
+        "secret", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at"), "value"
+    )
+    counts = steps.groupBy(_transition(F.col("value"), F.col("at")).alias("id")).agg(
+        F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("ordinary")
+    )
+    every = samples.sparkSession.range(CODES * CODES).join(F.broadcast(counts), "id", "left").fillna(0)
+    first, second = F.floor(F.col("id") / CODES), F.col("id") % CODES
+    every = every.select("*", first.alias("first"), _kind(first).alias("from"), _kind(second).alias("to"))
+
+    def chance(label: str) -> Column:
+        total = lambda *keys: F.sum(label).over(Window.partitionBy(*keys))
+        alike = F.count(F.lit(1)).over(Window.partitionBy("first", "to"))
+        kinds = (total("from", "to") + 1) / (total("from") + 4) / alike
+        return (F.col(label) + SMOOTHING * kinds) / (total("first") + SMOOTHING)
+
+    ratios = every.select("id", F.log(chance("random") / chance("ordinary")).alias("ratio"))
+    return ratios.agg(F.array_sort(F.collect_list(F.struct("id", "ratio")))["ratio"].alias("ratios"))
+
+
+def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = 5.0) -> DataFrame:
+    """Secrets in every text: ``doc_id`` and ``spans``, an array of (start, rank, finish, value).
+
+    ``rank`` is the position in ``KINDS``: three kinds follow patterns, and
+    ``random`` marks other long strings that the model of random strings
+    explains better than the model of ordinary identifiers, by a log-likelihood
+    ratio of more than ``least_ratio``. The models learn from ``samples``
+    (``value``, ``secret``) or, without them, from what the patterns found.
+
+    There is one row per row of ``docs``; null and empty texts have no spans.
+    """
+    found = stored(located(docs))
+    models = stored(character_models(labelled_samples(found) if samples is None else samples)).scalar()
+    rows = found.withColumn("ratios", F.when(F.size("candidates") > 0, models))
+
+    def looks_random(span: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(span["value"]) - 1)
+        ratio = lambda at: F.get("ratios", _transition(span["value"], at))
+        return F.aggregate(places, F.lit(0.0), lambda total, at: total + ratio(at)) > least_ratio
+
+    spans = F.array_sort(F.concat("base", F.filter("candidates", looks_random)))
+    return rows.select("doc_id", spans.alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every string that ``spans`` found for their ``doc_id`` replaced by ``mark``."""
+    values = spans.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("found_id"))
+    values = values.agg(F.array_distinct(F.flatten(F.collect_list("spans.value"))).alias("found_values"))
+    joined = docs.join(values, docs["doc_id"] == values["found_id"], "left")
+    clean = F.aggregate(
+        F.coalesce("found_values", F.array().cast("array<string>")), docs["text"], lambda t, v: F.replace(t, v, F.lit(mark))
+    )
+    return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
