@@ -1,8 +1,8 @@
-"""Passages that repeat across documents, found word by word in whole texts."""
+"""Passages that repeat across documents, by relative Lempel-Ziv parsing of whole texts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_metrics.llm.storage import stored
-
-# Text that one bucket of the index covers; it keeps about one hash of 7 bytes a word.
-BUCKET_BYTES = 1 << 24
+# Of every window's 64-bit hash 7 bytes are sent; the block it belongs to tells the rest.
 HASH_BYTES = 7
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Even small collections are dealt into this many parts, so that they spread over machines.
+LEAST_PARTS = 64
+# Stands for a null id and comes before all others.
+NO_ID = -(1 << 63)
 
 
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:
@@ -29,142 +30,173 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> np.uint64(40)).astype(np.int64) % buckets
+@dataclass
+class Part:
+    """Some documents in order of their ids, and the different windows in them.
 
+    Windows are ordered by the reference block that indexes them (``bounds``
+    has where each block's begin) and by ``owner``, the first document here that
+    has them. ``places`` tells for each document which ones its text consists of.
+    """
 
-def _requests(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """The windows of all documents, packed by batch and ``bucket``.
+    ids: np.ndarray
+    words: list[list[bytes]]
+    places: list[np.ndarray]
+    owner: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, docs: pa.Table, window: int, blocks: int) -> Part:
+        ids = docs.column("doc_id").fill_null(NO_ID).to_numpy()
+        order = np.lexsort((docs.column("key").to_numpy(), ids))
+        words = [(t.as_py() or b"").split() for t in docs.column("text").take(pa.array(order))]
+        found = [window_hashes(w, window) for w in words]
+        counts = [len(f) for f in found]
+        row = np.repeat(np.arange(len(ids)), counts)
+        hashes, first, place = np.unique(
+            np.concatenate([np.zeros(0, np.uint64), *found]), return_index=True, return_inverse=True
+        )
+        block = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        by_block = np.lexsort((row[first], block))
+        rank = np.empty(len(hashes), np.int64)
+        rank[by_block] = np.arange(len(hashes))
+        return cls(
+            ids[order],
+            words,
+            np.split(rank[place], np.cumsum(counts)[:-1]),
+            row[first][by_block],
+            hashes[by_block],
+            np.searchsorted(block[by_block], np.arange(blocks + 1)),
+        )
+
+    def requests(self) -> list[dict]:
+        """For each reference block, the windows that it indexes: first documents, windows of each, hashes."""
+        packed = self.hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+        rows = []
+        for block in np.flatnonzero(np.diff(self.bounds)):
+            chosen = slice(self.bounds[block], self.bounds[block + 1])
+            owners, counts = np.unique(self.owner[chosen], return_counts=True)
+            rows.append(
+                {"block": block, "doc_ids": self.ids[owners], "counts": counts, "hashes": packed[chosen].tobytes()}
+            )
+        return rows
 
-    A row has the documents it covers (``keys``, ``doc_ids``), how many windows
-    each has here (``counts``) and their ``hashes`` in the order of the text.
-    """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [window_hashes((t.as_py() or b"").split(), window) for t in batch.column("text")]
-            lengths = np.array([len(f) for f in found], np.int64)
-            hashes = np.concatenate([np.zeros(0, np.uint64), *found])
-            row, bucket = np.repeat(np.arange(len(found)), lengths), _bucket(hashes, buckets)
-            order = np.argsort(bucket, kind="stable")
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            keys, ids = batch.column("key").to_numpy(), batch.column("doc_id").to_numpy()
-            for b in np.flatnonzero(np.diff(bounds)):
-                chosen = order[bounds[b] : bounds[b + 1]]
-                rows, counts = np.unique(row[chosen], return_counts=True)
-                packed = hashes[chosen].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-                yield pa.record_batch(
-                    {
-                        "bucket": pa.array([int(b)], pa.int32()),
-                        "keys": pa.array([keys[rows]], pa.list_(pa.int64())),
-                        "doc_ids": pa.array([ids[rows]], pa.list_(pa.int64())),
-                        "counts": pa.array([counts], pa.list_(pa.int32())),
-                        "hashes": pa.array([packed], pa.binary()),
-                    }
-                )
-
-    schema = "bucket int, keys array<long>, doc_ids array<long>, counts array<int>, hashes binary"
-    return docs.mapInArrow(scan, schema)
-
-
-def _repeated(requests: pa.Table) -> pa.Table:
-    """Which windows of a bucket also start in a document with a smaller id.
-
-    One row per document that has any: its ``key``, the ``bucket``, and
-    ``places``, which count the document's windows in this bucket from 0.
-    """
+def _sources(requests: pa.Table) -> pa.Table:
+    """What a reference block answers: which windows a document of another part has first, and its id."""
     flat = lambda name: np.concatenate([x.values.to_numpy() for x in requests.column(name)])
-    keys, ids, counts = flat("keys"), flat("doc_ids"), flat("counts").astype(np.int64)
-    packed = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in requests.column("hashes")])
-    hashes = np.zeros((counts.sum(), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = packed.reshape(-1, HASH_BYTES)
+    ids = np.repeat(flat("doc_ids"), flat("counts"))
+    packed = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, HASH_BYTES) for x in requests.column("hashes")]
+    begin = np.cumsum([0, *map(len, packed)])
+    hashes = np.zeros((len(ids), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = np.concatenate(packed)
     hashes = hashes.view(np.uint64).ravel()
     order = np.argsort(hashes)
-    row = np.repeat(np.arange(len(ids)), counts)
     fresh = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
-    first = np.minimum.reduceat(ids[row[order]], np.flatnonzero(fresh))
-    later = np.zeros(len(hashes), bool)
-    later[order] = ids[row[order]] > first[np.cumsum(fresh) - 1]
-    at = np.flatnonzero(later)
-    places = at - (np.cumsum(counts) - counts)[row[at]]
-    rows, starts = np.unique(row[at], return_index=True)
+    source = np.empty(len(ids), np.int64)
+    source[order] = np.minimum.reduceat(ids[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+    known = [np.flatnonzero(source[a:b] < ids[a:b]) for a, b in zip(begin, begin[1:])]
     return pa.table(
         {
-            "key": pa.array(keys[rows]),
-            "bucket": pa.array(np.full(len(rows), requests.column("bucket")[0].as_py(), np.int32)),
-            "places": pa.ListArray.from_arrays(
-                pa.array(np.r_[starts, len(at)].astype(np.int32)), pa.array(places.astype(np.int32))
-            ),
+            "part": requests.column("part"),
+            "block": requests.column("block"),
+            "places": pa.array(known, pa.list_(pa.int32())),
+            "sources": pa.array([source[a + k] for a, k in zip(begin, known)], pa.list_(pa.int64())),
         }
     )
 
 
-def covered_words(count: int, starts: np.ndarray, window: int) -> np.ndarray:
-    """Which of ``count`` words lie in a window that begins at one of ``starts``."""
-    edges = np.zeros(count + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.subtract.at(edges, starts + window, 1)
-    return np.cumsum(edges[:-1]) > 0
+def factors(doc_id: int, sources: np.ndarray, window: int) -> np.ndarray:
+    """Stretches of a text copied from documents with smaller ids: (first word, length, source id) each.
+
+    ``sources`` has for every window of the text the smallest id of a document
+    with the same one. Parsing is greedy: a factor goes on for as long as its
+    source has the next window too. Windows across its end are checked by
+    themselves and, if found elsewhere, open the next factor right behind it.
+    """
+    copied = sources < doc_id
+    begins = copied & np.r_[True, sources[1:] != sources[:-1]]
+    ends = copied & np.r_[sources[1:] != sources[:-1], True]
+    start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + window
+    start = np.maximum(start, np.r_[0, stop[:-1]])
+    return np.column_stack((start, stop - start, sources[begins]))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, part_bytes: int = 1 << 23) -> DataFrame:
     """Every document without the passages that a document with a smaller id has too.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``,
-    ``spans`` (removed stretches as structs of first word and length) and
-    ``kept``, the words that stay, joined by one space. A word goes if any
-    ``window`` consecutive words around it also start in a document with a
-    smaller id; all windows are judged on the texts as given. Words are split
-    at ASCII white space and compared as they are. Null texts have no words.
-    Rows that share an id never remove each other's words; a row without an id
-    comes before all others.
-
-    An index of all windows is spread over buckets of bounded size. A batch of
-    documents sends each bucket one packed row, so a passage that a third of all
-    documents hold costs no more than any other text. The buckets answer which
-    windows came earlier, and each document joins its answers into stretches.
+    ``spans`` (removed stretches as structs of first word, length and the id of
+    the document they come from) and ``kept``, the words that stay, joined by
+    one space. A word goes if any ``window`` consecutive words around it also
+    start in a document with a smaller id; all windows are judged on the texts
+    as given. Words are split at ASCII white space and compared as they are.
+    Null texts have no words. Rows that share an id never remove each other's
+    words; a row without an id comes before all others.
+
+    Documents are dealt at random into parts of about ``part_bytes`` of text,
+    and the index of all windows into as many reference blocks. A part asks each
+    block once about its different windows, so a passage that a third of all
+    documents hold costs no more than any other, and then parses its documents
+    by the answers. A task holds one part or block at a time; more bytes make
+    fewer and longer messages between them, which suits collections of many
+    terabytes.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(16, int(size // BUCKET_BYTES) + 1)
-    first = -(1 << 63)
+    parts = max(LEAST_PARTS, int(size // part_bytes) + 1)
+    key = F.xxhash64("doc_id", "text")
     texts = docs.select(
-        F.xxhash64("doc_id", "text").alias("key"),
-        F.col("doc_id").cast("long").alias("id"),
-        F.coalesce("id", F.lit(first)).alias("doc_id"),
+        F.pmod(key, F.lit(parts)).cast("int").alias("part"),
+        key.alias("key"),
+        F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("binary").alias("text"),
     )
-    requests = _requests(texts.select("key", "doc_id", "text"), window, buckets)
-    answers = requests.groupBy("bucket").applyInArrow(_repeated, "key long, bucket int, places array<int>")
-    found = stored(answers.groupBy("key").agg(F.collect_list(F.struct("bucket", "places")).alias("answers")))
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, answers in zip(batch.column("text"), batch.column("answers")):
-                words = (text.as_py() or b"").split()
-                gone = np.zeros(len(words), bool)
-                if answers.is_valid:
-                    bucket = _bucket(window_hashes(words, window), buckets)
-                    order = np.argsort(bucket, kind="stable")
-                    begin = np.searchsorted(bucket[order], np.arange(buckets))
-                    parts = [begin[a["bucket"]] + np.array(a["places"]) for a in answers.as_py()]
-                    gone = covered_words(len(words), np.unique(order[np.concatenate(parts)]), window)
-                edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8))).reshape(-1, 2)
-                spans = [{"start": int(s), "length": int(e - s)} for s, e in edges]
-                kept = b" ".join([w for w, g in zip(words, gone) if not g]) if len(edges) else b" ".join(words)
-                rows.append((len(words), int(gone.sum()), spans, kept))
-            counts, removed, spans, kept = zip(*rows) if rows else ([], [], [], [])
-            span = pa.struct([("start", pa.int32()), ("length", pa.int32())])
-            yield pa.record_batch(
+
+    def ask(part: pa.Table) -> pa.Table:
+        schema = pa.schema(
+            {"block": pa.int32(), "doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "hashes": pa.binary()}
+        )
+        rows = pa.Table.from_pylist(Part.of(part, window, parts).requests(), schema)
+        return rows.add_column(0, "part", pa.array(np.full(len(rows), part.column("part")[0].as_py(), np.int32)))
+
+    requests = texts.groupBy("part").applyInArrow(
+        ask, "part int, block int, doc_ids array<long>, counts array<int>, hashes binary"
+    )
+    answers = requests.groupBy("block").applyInArrow(
+        _sources, "part int, block int, places array<int>, sources array<long>"
+    )
+
+    def clean(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        part = Part.of(docs, window, parts)
+        sources = part.ids[part.owner]
+        for block, places, found in zip(*(answers.column(c) for c in ("block", "places", "sources"))):
+            sources[part.bounds[block.as_py()] + places.values.to_numpy()] = found.values.to_numpy()
+        rows = []
+        for doc_id, words, places in zip(part.ids.tolist(), part.words, part.places):
+            spans = factors(doc_id, sources[places], window).tolist() if len(places) else []
+            kept, at = [], 0
+            for start, length, _ in spans:
+                kept += words[at:start]
+                at = start + length
+            rows.append(
                 {
-                    "doc_id": batch.column("id"),
-                    "n_words": pa.array(counts, pa.int64()),
-                    "n_removed": pa.array(removed, pa.int64()),
-                    "spans": pa.array(spans, pa.list_(span)),
-                    "kept": pa.array(kept, pa.binary()),
+                    "doc_id": None if doc_id == NO_ID else doc_id,
+                    "n_words": len(words),
+                    "n_removed": sum(length for _, length, _ in spans),
+                    "spans": [
+                        {"start": s, "length": n, "source_id": None if source == NO_ID else source}
+                        for s, n, source in spans
+                    ],
+                    "kept": b" ".join(kept + words[at:]),
                 }
             )
+        span = pa.struct({"start": pa.int32(), "length": pa.int32(), "source_id": pa.int64()})
+        types = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(span)}
+        return pa.Table.from_pylist(rows, pa.schema({**types, "kept": pa.binary()}))
 
-    joined = texts.join(found, "key", "left").select("id", "text", "answers")
-    schema = "doc_id long, n_words long, n_removed long, spans array<struct<start:int,length:int>>, kept binary"
-    return joined.mapInArrow(clean, schema).withColumn("kept", F.col("kept").cast("string"))
+    span = "struct<start:int,length:int,source_id:long>"
+    found = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        clean, f"doc_id long, n_words long, n_removed long, spans array<{span}>, kept binary"
+    )
+    return found.withColumn("kept", F.col("kept").cast("string"))
