@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a valid date text: one- or two-digit month and day, four-digit year.
-MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Spark datetime pattern for that text; single letters accept zero padding too.
 MDY_PATTERN = "M/d/yyyy"
 

@@ -40,7 +40,7 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 def invalid_texts(df: DataFrame, table_name: str, column: str, kind: str) -> DataFrame:
     """Distinct texts of ``column`` that cleaning would reject, with their row counts.
 
-    ``kind`` is ``date`` (month/day/four-digit year) or ``rate`` (digits and one ``%``).
+    ``kind`` is ``date`` (month/day/four-digit year) or ``rate`` (a whole percentage).
     """
     valid = mdy_is_valid(F.col(column)) if kind == "date" else rate_is_valid(F.col(column))
     return (
@@ -59,9 +59,15 @@ def dropped_lines(
     The three small tables are broadcast as distinct key sets; lines are then
     counted per customer before the customer table is consulted, so the
     shopper join sees one row per customer rather than every line.
+
+    Only a null date is ``no_date``. A malformed one belongs to no month and no
+    day, so its line counts as having neither a coupon offer nor a spend day.
     """
     lines = order_lines.select(
-        "CustomerID", "Product_Category", parse_mdy(F.col("Transaction_Date")).alias("_date")
+        "CustomerID",
+        "Product_Category",
+        F.col("Transaction_Date").isNotNull().alias("_dated"),
+        parse_mdy(F.col("Transaction_Date")).alias("_date"),
     ).withColumn("_month", month_name(F.col("_date")))
     offer_keys = bounded_broadcast(
         coupons.select(F.col("Product_Category").alias("_oc"), F.col("Month").alias("_om"), F.lit(True).alias("_has_offer")).distinct(),
@@ -82,7 +88,7 @@ def dropped_lines(
         .join(rate_keys, F.col("Product_Category") == F.col("_rc"), "left")
         .join(spend_days, F.col("_date") == F.col("_sd"), "left")
     )
-    dated = F.col("_date").isNotNull()
+    dated = F.col("_dated")
     per_customer = flagged.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(~dated).alias("no_date"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campaign_metrics.operators.cleaning import clean_sales, clean_spend, clean_tax, segment_customers
 from campaign_metrics.plans.inputs import output_root
 from campaign_metrics.sources.readers import input_path, read_source
-from campaign_metrics.sources.sinks import publish_session_table, publish_table
+from campaign_metrics.sources.sinks import publish_session_table, publish_table, publish_tables
 
 # Names of the derived tables the cleaning stage publishes.
 SALES_TABLE = "online_sales_fmt"
@@ -49,15 +49,20 @@ def segment_shoppers(spark: SparkSession, input_dir: str, root: str | None = Non
 def rebuild_derived_tables(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild all four derived tables and report each one's row count.
 
-    Every table is replaced as a whole, so a rerun after an interrupted run
-    gives the same tables. The row counts are read back from what was written.
+    A malformed value in any input fails the job before the first table is
+    replaced. Every table is replaced as a whole, so a rerun after an
+    interrupted run gives the same tables. The row counts are read back from
+    what was written.
     """
-    tables = {
-        SALES_TABLE: clean_order_lines(spark, input_dir, root),
-        SPEND_TABLE: clean_ad_spend(spark, input_dir, root),
-        TAX_TABLE: clean_gst_rates(spark, input_dir),
-        CUSTOMERS_TABLE: segment_shoppers(spark, input_dir, root),
+    cleaned = {
+        SALES_TABLE: clean_sales(_raw(spark, input_dir, "order_lines")),
+        SPEND_TABLE: clean_spend(_raw(spark, input_dir, "ad_spend_daily")),
+        CUSTOMERS_TABLE: segment_customers(_raw(spark, input_dir, "shoppers")),
     }
+    tax = clean_gst_rates(spark, input_dir)
+    published = publish_tables(cleaned, output_root(spark, input_dir, root))
+    order = (SALES_TABLE, SPEND_TABLE, TAX_TABLE, CUSTOMERS_TABLE)
+    tables = {name: published.get(name, tax) for name in order}
     sizes = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()

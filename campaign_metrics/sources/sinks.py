@@ -1,14 +1,14 @@
 """Publishing derived tables.
 
-Derived tables are Parquet folders under a shared root. Spark's commit
-protocol makes each write all-or-nothing at the folder level, and an overwrite
-replaces the previous contents, so rerunning a job after a failure leaves the
-same table as an uninterrupted run.
+Derived tables are Parquet folders under a shared root. New contents are first
+written in full beside them, and only then replace the old ones: a run that
+fails on its input leaves every published table as it was.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +29,35 @@ def table_location(root: str, name: str) -> str:
     return os.path.join(root, "tables", name)
 
 
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace several tables under ``root``, none of them unless all could be computed; return them read back."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    staged = os.path.join(root, "staged", uuid.uuid4().hex)
+    try:
+        for name, df in tables.items():
+            df.write.parquet(os.path.join(staged, name))
+        for name, df in tables.items():
+            complete = spark.read.schema(df.schema).parquet(os.path.join(staged, name))
+            complete.write.mode("overwrite").parquet(table_location(root, name))
+    finally:
+        _remove_folder(spark, staged)
+    return {name: spark.read.parquet(table_location(root, name)) for name in tables}
+
+
 def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the table ``name`` under ``root`` with ``df`` and return it read back."""
-    location = table_location(root, name)
-    df.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.parquet(location)
+    return publish_tables({name: df}, root)[name]
 
 
 def publish_session_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the session-scoped view ``name`` with ``df``."""
+    """Replace the session-scoped view ``name`` with ``df``, once every value of ``df`` could be computed."""
+    df.write.format("noop").mode("overwrite").save()
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)

@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from campaign_metrics.plans import audits, cleaning, revenue
+from campaign_metrics.plans import audits, cleaning, pipeline, revenue
+from campaign_metrics.plans.inputs import output_root
+from campaign_metrics.sources.sinks import table_location
 from tests.fixtures import SALES, SHOPPERS, SPEND, write_inputs
 
 
@@ -85,3 +87,36 @@ def test_orders_of_a_second_january_merge_by_month(spark, scratch):
         (2019, "Feb"),
         (2020, "Jan"),
     ]
+
+
+def test_bad_tax_rate_fails_the_rebuild_before_any_table_is_replaced(spark, scratch):
+    root = f"{scratch}/out"
+    good = write_inputs(f"{scratch}/in")
+    assert {r.table_name: r.row_count for r in cleaning.rebuild_derived_tables(spark, good, root).collect()} == {
+        "online_sales_fmt": 10, "marketing_spend_fmt": 4, "tax_amount_fmt": 3, "customers_segmented": 5,
+    }
+    pipeline.run_all_reports(spark, good, root).collect()
+    location = lambda name: table_location(output_root(spark, good, root), name)
+    before = spark.read.parquet(location("coupon_profit")).collect()
+    write_inputs(f"{scratch}/in", order_lines=SALES[:3], gst_rates=[("Shirts", "12.5%")])
+    for job in (cleaning.rebuild_derived_tables, pipeline.run_all_reports):
+        with pytest.raises(Exception, match="malformed tax rate"):
+            job(spark, good, root)
+    write_inputs(f"{scratch}/in", order_lines=_with_first_date("13/1/2019"))
+    for job in (cleaning.clean_order_lines, pipeline.run_all_reports):
+        with pytest.raises(Exception, match="malformed order date"):
+            job(spark, good, root)
+    assert spark.read.parquet(location("online_sales_fmt")).count() == 10
+    assert spark.read.parquet(location("coupon_profit")).collect() == before
+    write_inputs(f"{scratch}/in", order_lines=SALES[:3])
+    assert cleaning.clean_order_lines(spark, good, root).count() == 3
+
+
+def test_audits_tell_malformed_values_from_missing_ones(spark, scratch):
+    rates = [("Shirts", "18%\n"), ("Mugs", "18%%"), ("Pads", "7"), ("Toys", "99999999999%"), ("Caps", "%")]
+    folder = write_inputs(scratch, order_lines=_with_first_date("1/32/2019"), gst_rates=rates)
+    listed = {r.raw_value for r in audits.validate_raw_inputs(spark, folder).collect()}
+    assert listed == {"1/32/2019", "18%\n", "99999999999%", "%"}
+    dropped = {r.reason: r.line_count for r in audits.audit_dropped_lines(spark, folder).collect()}
+    # One line has no offer for its category and one a malformed date, which belongs to no month.
+    assert dropped["no_date"] == 0 and dropped["no_coupon_offer"] == 2 and dropped["no_spend_day"] == 2
