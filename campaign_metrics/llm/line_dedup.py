@@ -69,6 +69,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     key, covered = unused_name(docs, "key"), unused_name(docs, "covered")
     found = stored(repeated_lines(docs)).toDF(key, covered)
-    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left")
+    # Joined in the same way at every size, so that small runs show what large ones need.
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(found.hint("merge"), key, "left")
     text = F.when(F.col(covered).isNull(), F.col("text")).otherwise(_without_lines("text", covered))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])

@@ -132,7 +132,9 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict, seed: int = 0, **op
     """
     rates = mixing_rates(docs, labelled, weights, **options).groupBy("doc_id").agg(F.max("rate").alias("rate"))
     key, rate, copy = (unused_name(docs, c) for c in ("mixed_id", "rate", "copy"))
-    joined = docs.join(stored(rates).toDF(key, rate), docs["doc_id"].eqNullSafe(F.col(key)))
+    # Joined in the same way at every size, so that small runs show what large ones need.
+    rates = stored(rates).toDF(key, rate).hint("merge")
+    joined = docs.join(rates, docs["doc_id"].eqNullSafe(F.col(key)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     copies = (F.floor(rate) + (draw < F.col(rate) - F.floor(rate)).cast("long")).cast("int")
     return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)

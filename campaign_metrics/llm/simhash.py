@@ -187,4 +187,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
     gone = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    # Joined in the same way at every size, so that small runs show what large ones need.
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["gone"], "left_anti")
