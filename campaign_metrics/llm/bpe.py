@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Each match is encoded on its own: contractions, words, numbers, other signs, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces and token pairs that a task remembers; beyond that it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,11 +109,11 @@ class Encoder(dict):
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of its ``text``; null counts as empty. A column of that name is replaced."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(ranks)
         for texts in batches:
-            yield texts.map(lambda t: encoder.encode(t or "").astype(np.int64))
+            yield texts.map(lambda t: encoder.encode(t or "").view(np.int32))
 
     return docs.withColumn("token_ids", ids("text"))
 

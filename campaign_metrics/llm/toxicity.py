@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BEGINNINGS = (4, 5, 6)
 STRIPPED = ".,;:!?\"'()[]{}*#$%&|<>-_"
 TERM_SPACE = 1 << 22
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 
 
 class Terms(dict):
