@@ -8,11 +8,13 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from campaign_metrics.llm.storage import slices
 
 # Each match is encoded on its own: contractions, words, numbers, other signs, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,13 +111,17 @@ class Encoder(dict):
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of its ``text``; null counts as empty. A column of that name is replaced."""
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    rest = docs.drop("token_ids")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks)
-        for texts in batches:
-            yield texts.map(lambda t: encoder.encode(t or "").view(np.int32))
+        for batch in slices(batches):
+            found = [encoder.encode(t.as_py() or "").view(np.int32) for t in batch.column("text")]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
 
-    return docs.withColumn("token_ids", ids("text"))
+    return rest.mapInArrow(encode, StructType([*rest.schema, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

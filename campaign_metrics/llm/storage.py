@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SLICE_BYTES = 1 << 22
+
 
 def work_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
@@ -45,6 +49,14 @@ def text_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES``, as words and tokens take up many times a text's length."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until ``df`` has no column of that name."""
     taken = {c.lower() for c in df.columns}
