@@ -13,7 +13,7 @@ from campaign_metrics.functions.dates import month_name
 from campaign_metrics.functions.segments import tenure_segment
 from campaign_metrics.operators.eligibility import attach_coupons
 from campaign_metrics.operators.pricing import price_lines
-from campaign_metrics.operators.profit import taxed_base, used_line_totals
+from campaign_metrics.operators.profit import line_parts, redeemed_days, sum_days, taxed_base
 from campaign_metrics.operators.spend import spend_by_day
 
 
@@ -39,10 +39,9 @@ def coupon_roas(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: Dat
     Lines and spend are those of the profit reports, so ``revenue`` equals the
     revenue there. ``roas`` is null for a code that no spend fell on.
     """
-    # Order line counts only matter for costs, which this report leaves out.
-    taxed = taxed_base(sales, coupons, tax)
-    uncosted = taxed.withColumn("transaction_line_count", F.lit(1))
-    totals = used_line_totals(taxed, spend, ["Coupon_Code"], with_orders=False, counted=uncosted)
+    # Costs, and so the line counts of orders, play no part here.
+    parts = line_parts(taxed_base(sales, coupons, tax), ["Coupon_Code"])
+    totals = sum_days(redeemed_days(parts, spend, ["Coupon_Code"]), ["Coupon_Code"])
     online, offline = (F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("online_exact", "offline_exact"))
     revenue, both = F.col("total_revenue_after_discount"), online + offline
     return totals.select(

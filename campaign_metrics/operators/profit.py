@@ -1,27 +1,22 @@
 """Coupon profit after delivery, tax and allocated ad spend.
 
-The chain, for lines that have both a coupon offer and a tax rate:
-
-1. ``taxed_base``: price each line, rounded to 1 place; ``taxed_lines`` also
-   counts the lines of its order (all statuses).
-2. ``daily_spend_base``: attach to every spend row the revenue of its day's
-   taxed lines (all statuses).
-3. ``allocate_spend``: give each line its revenue share of each spend row of
-   its day; ``line_costs``: delivery share plus tax.
-4. ``profit_rollup`` / ``profit_metrics``: keep redeemed lines, total per
-   group, and compute net profit and margin.
-
-Order line counts and daily revenue are computed before the redeemed-only
-filter, so that filter never reaches them. Scale notes: the order line count
-is a partial aggregate joined back on the order id (the one fact-sized
-shuffle; adaptive execution splits an oversized order), and spend meets sales
-only through per-day aggregates, which are small and broadcast.
+All figures are over *taxed* lines: those with both a coupon offer and a tax
+rate, priced and rounded to 1 place. Two kinds of results are built on them.
+
+* Line lists: ``taxed_lines``, ``allocate_spend`` and ``line_costs`` keep one
+  row per line.
+* Profit reports read the lines once and shrink them in steps:
+  ``order_parts`` sums the lines of an order and divides its delivery charges
+  by its number of lines, ``redeemed_days`` sums those parts per day, where
+  they meet the day's ad spend, and ``sum_days`` adds up the days.
+
+An order's line count and a day's revenue cover lines of every status, so both
+are taken before the other lines are dropped.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_metrics.functions.money import as_percent_text, cent, exact_ratio, is_redeemed, zero
@@ -30,19 +25,37 @@ from campaign_metrics.operators.joins import bounded_broadcast
 from campaign_metrics.operators.pricing import price_lines
 from campaign_metrics.operators.spend import spend_by_day
 
+SPREAD = 1024  # tasks that may share the lines without an order id
+COUPON_KEYS = ["Coupon_Code", "Discount_pct"]
+TOTALS = (
+    "order_count",
+    "coupon_used_count",
+    "total_revenue_after_discount",
+    "total_discount",
+    "cogs_exact",
+    "online_exact",
+    "offline_exact",
+)
 
 
 def with_order_line_counts(lines: DataFrame) -> DataFrame:
     """Add ``transaction_line_count``: lines sharing the order id, null ids counting as one order.
 
-    The count is a map-side-combined aggregate joined back with a null-safe
-    key rather than a window, so a very large order can be split across tasks
-    by adaptive skew handling instead of landing in one window partition.
+    Lines without an order id are dealt out by their other values, as they
+    match no order and take their count from a single total.
     """
-    counts = lines.groupBy(F.col("Transaction_ID").alias("_order")).agg(
-        F.count(F.lit(1)).alias("transaction_line_count")
+    order = F.col("Transaction_ID")
+    values = F.xxhash64("Transaction_Date_fmt", "Product_Category", "Quantity", "Avg_Price", "Delivery_Charges")
+    spread = F.when(order.isNull(), F.pmod(values, F.lit(SPREAD))).otherwise(0)
+    count = F.count(F.lit(1))
+    counts = lines.groupBy(order.alias("_order"), spread.alias("_part")).agg(count.alias("_count"))
+    without_id = lines.where(order.isNull()).agg(count).scalar()
+    joined = lines.withColumn("_spread", spread).join(
+        counts, (order == F.col("_order")) & (F.col("_spread") == F.col("_part")), "left"
+    )
+    return joined.withColumn("transaction_line_count", F.coalesce("_count", without_id)).drop(
+        "_order", "_part", "_spread", "_count"
     )
-    return lines.join(counts, F.col("Transaction_ID").eqNullSafe(F.col("_order")), "inner").drop("_order")
 
 
 def taxed_base(sales: DataFrame, coupons: DataFrame, tax: DataFrame) -> DataFrame:
@@ -112,27 +125,19 @@ def allocate_spend(taxed: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
-def line_cost(delivery: Column, line_count: Column, revenue: Column, gst: Column) -> Column:
-    """Delivery share of the order plus tax on the line's revenue; null delivery or rate count as 0.
-
-    Null revenue gives a null cost.
-    """
-    delivery_share = (F.coalesce(delivery, zero()) / line_count).cast("decimal(28,12)")
-    tax = (revenue.cast("decimal(20,1)") * F.coalesce(gst, F.lit(0)) * cent()).cast("decimal(28,3)")
-    return delivery_share + tax
+def line_tax(revenue: Column, gst: Column) -> Column:
+    """Tax on a line's revenue; a null rate counts as 0."""
+    return (revenue.cast("decimal(20,1)") * F.coalesce(gst, F.lit(0)) * cent()).cast("decimal(28,3)")
 
 
 def line_costs(taxed: DataFrame) -> DataFrame:
-    """Add ``per_row_cogs`` to taxed lines."""
-    return taxed.withColumn(
-        "per_row_cogs",
-        line_cost(
-            F.col("Delivery_Charges"),
-            F.col("transaction_line_count"),
-            F.col("revenue_after_discount"),
-            F.col("GST_fmt"),
-        ),
-    )
+    """Add ``per_row_cogs`` to taxed lines: their share of the order's delivery charge plus tax.
+
+    A null charge counts as 0; null revenue gives a null cost.
+    """
+    share = F.coalesce(F.col("Delivery_Charges"), zero()) / F.col("transaction_line_count")
+    tax = line_tax(F.col("revenue_after_discount"), F.col("GST_fmt"))
+    return taxed.withColumn("per_row_cogs", share.cast("decimal(28,12)") + tax)
 
 
 def day_spend_totals(spend: DataFrame, taxed: DataFrame) -> DataFrame:
@@ -152,50 +157,91 @@ def day_spend_totals(spend: DataFrame, taxed: DataFrame) -> DataFrame:
     )
 
 
-def used_line_totals(
-    taxed: DataFrame, spend: DataFrame, keys: list, with_orders: bool = True, counted: DataFrame | None = None
-) -> DataFrame:
-    """Exact totals over redeemed taxed lines per group in ``keys``, before any rounding.
+def _by_day(keys: list) -> list:
+    return list(dict.fromkeys([*keys, "Transaction_Date_fmt"]))
 
-    Each line counts once per spend row of its day (once when its day has no
-    spend row). Redeemed lines are first summed per (group, day, order), which
-    collapses repeated lines map-side, and then meet the per-day spend totals:
-    a group's share of a day's spend is its revenue times the day's spend over
-    the day's revenue, so spend is never joined to individual lines. The
-    day's revenue covers the taxed lines of every status. ``order_count``
-    (distinct order ids) is included when ``with_orders`` is set.
 
-    ``taxed`` are lines as :func:`taxed_base` gives them; ``counted`` are the
-    same lines with ``transaction_line_count`` when the caller has counted
-    them already, otherwise they are counted here.
+def line_parts(taxed: DataFrame, keys: list) -> DataFrame:
+    """Each taxed line as a part for :func:`redeemed_days`, with its ``per_row_cogs`` if it has any."""
+    costs = F.col("per_row_cogs") if "per_row_cogs" in taxed.columns else zero()
+    return taxed.select(
+        *_by_day(keys),
+        is_redeemed(F.col("Coupon_Status")).alias("redeemed"),
+        F.lit(1).alias("lines"),
+        F.col("revenue_after_discount").alias("revenue"),
+        F.col("discount_amount").alias("discount"),
+        costs.alias("costs"),
+    )
+
+
+def order_parts(taxed: DataFrame, keys: list, with_orders: bool = False) -> DataFrame:
+    """Taxed lines summed per group in ``keys``, day, order and redemption, with their exact ``costs``.
+
+    Delivery charges are summed and then divided by the order's line count, so
+    single lines are never joined to their order. Lines without an order id
+    form one order; they shrink to a row per group and day before they meet.
+    With ``with_orders``, ``orders`` is 1 in one redeemed part per order and
+    group and 0 elsewhere, so that its sum counts distinct orders.
     """
-    costed = line_costs(counted if counted is not None else with_order_line_counts(taxed))
-    used = costed.where(is_redeemed(F.col("Coupon_Status")))
-    per_order_day = used.groupBy(*keys, "Transaction_Date_fmt", "Transaction_ID").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("revenue_after_discount").alias("_revenue"),
-        F.sum("discount_amount").alias("_discount"),
-        F.sum("per_row_cogs").alias("_cogs"),
+    revenue, order = F.col("revenue_after_discount"), F.col("Transaction_ID")
+    charge = F.when(revenue.isNotNull(), F.coalesce(F.col("Delivery_Charges"), zero()))
+    parts = taxed.groupBy(*_by_day(keys), "Transaction_ID", is_redeemed(F.col("Coupon_Status")).alias("redeemed")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(revenue).alias("revenue"),
+        F.sum("discount_amount").alias("discount"),
+        F.sum(charge).cast("decimal(20,2)").alias("charges"),
+        F.sum(line_tax(revenue, F.col("GST_fmt"))).alias("tax"),
     )
-    days = bounded_broadcast(day_spend_totals(spend, taxed), witness=spend)
-    joined = per_order_day.join(days, F.col("Transaction_Date_fmt") == F.col("_day"), "left")
-    copies = F.coalesce(F.col("spend_rows"), F.lit(1)).cast("decimal(9,0)")
-    day_revenue = F.col("day_revenue")
+    order_lines = F.sum("lines").over(Window.partitionBy("Transaction_ID")).cast("decimal(14,0)")
+    parts = parts.withColumn("costs", (F.col("charges") / order_lines).cast("decimal(28,12)") + F.col("tax"))
+    if with_orders:
+        group = Window.partitionBy("Transaction_ID", *keys).orderBy(F.desc("redeemed"), "Transaction_Date_fmt")
+        first = (F.row_number().over(group) == 1) & F.col("redeemed") & order.isNotNull()
+        parts = parts.withColumn("orders", first.cast("int"))
+    return parts.drop("Transaction_ID", "charges", "tax")
+
+
+def redeemed_days(parts: DataFrame, spend: DataFrame, keys: list) -> DataFrame:
+    """Exact totals of redeemed lines per group in ``keys`` and day, before any rounding.
+
+    ``parts`` cover the day's taxed lines of every status. A group's share of
+    a day's spend is its revenue times the day's spend over the day's revenue.
+    Each line counts once per spend row of its day (once when there is none).
+    """
+    orders = [F.sum("orders").alias("order_count")] if "orders" in parts.columns else []
+    per_day = parts.groupBy(*_by_day(keys), "redeemed").agg(
+        *orders, *[F.sum(c).alias(c) for c in ("lines", "revenue", "discount", "costs")]
+    )
+    day_revenue = F.sum("revenue").over(Window.partitionBy("Transaction_Date_fmt"))
+    joined = (
+        per_day.withColumn("day_revenue", day_revenue)
+        .where("redeemed")
+        .join(spend_by_day(spend), F.col("Transaction_Date_fmt") == F.col("Date_fmt"), "left")
+    )
+    rows = F.coalesce(F.col("spend_rows"), F.lit(1))
+    copies, revenue = rows.cast("decimal(9,0)"), F.col("revenue")
+    shared = F.col("spend_rows").isNotNull() & (F.col("day_revenue") > 0)
 
     def allocated(total: str) -> Column:
-        return F.when(day_revenue > 0, spend_share(F.col("_revenue"), F.col(total), day_revenue)).otherwise(zero())
-
-    totals = [
-        F.sum(F.col("_lines") * F.coalesce(F.col("spend_rows"), F.lit(1))).cast("bigint").alias("coupon_used_count"),
-        F.sum(F.col("_revenue").cast("decimal(28,1)") * copies).cast("decimal(38,1)").alias("total_revenue_after_discount"),
-        F.sum(F.col("_discount").cast("decimal(28,1)") * copies).cast("decimal(38,1)").alias("total_discount"),
-        F.sum(F.col("_cogs").cast("decimal(28,12)") * copies).cast("decimal(38,12)").alias("cogs_exact"),
-        F.sum(allocated("online_total")).cast("decimal(38,16)").alias("online_exact"),
-        F.sum(allocated("offline_total")).cast("decimal(38,16)").alias("offline_exact"),
-    ]
-    if with_orders:
-        totals.insert(0, F.count_distinct("Transaction_ID").alias("order_count"))
-    return joined.groupBy(*keys).agg(*totals)
+        share = F.when(shared, spend_share(revenue, F.col(total), F.col("day_revenue"))).otherwise(zero())
+        return share.cast("decimal(38,16)")
+
+    return joined.select(
+        *_by_day(keys),
+        *(["order_count"] if orders else []),
+        (F.col("lines") * rows).alias("coupon_used_count"),
+        (revenue.cast("decimal(28,1)") * copies).cast("decimal(38,1)").alias("total_revenue_after_discount"),
+        (F.col("discount").cast("decimal(28,1)") * copies).cast("decimal(38,1)").alias("total_discount"),
+        (F.col("costs").cast("decimal(28,12)") * copies).cast("decimal(38,12)").alias("cogs_exact"),
+        allocated("online_total").alias("online_exact"),
+        allocated("offline_total").alias("offline_exact"),
+    )
+
+
+def sum_days(days: DataFrame, keys: list) -> DataFrame:
+    """The totals of :func:`redeemed_days` added up per group in ``keys``, types unchanged."""
+    totals = [f for f in days.schema if f.name not in _by_day(keys) and f.name in TOTALS]
+    return days.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals])
 
 
 def round_totals(totals: DataFrame, keys: list) -> DataFrame:
@@ -218,7 +264,13 @@ def profit_rollup(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: D
     Revenue and discount are exact sums of the rounded line values; cost and
     each channel's allocated spend are exact sums rounded to 1 place.
     """
-    return round_totals(used_line_totals(taxed_base(sales, coupons, tax), spend, keys), keys)
+    parts = order_parts(taxed_base(sales, coupons, tax), keys, with_orders=True)
+    return round_totals(sum_days(redeemed_days(parts, spend, keys), keys), keys)
+
+
+def profit_days(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
+    """Exact totals per coupon code, discount level and day: a small table that every profit report can be read from."""
+    return redeemed_days(order_parts(taxed_base(sales, coupons, tax), COUPON_KEYS), spend, COUPON_KEYS)
 
 
 def profit_metrics(rollup: DataFrame) -> DataFrame:
@@ -234,9 +286,13 @@ def profit_metrics(rollup: DataFrame) -> DataFrame:
     )
 
 
-def coupon_profit_numeric(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
-    """Profit per (code, discount) with numeric columns, lowest margin first, nulls last."""
-    metrics = profit_metrics(profit_rollup(sales, coupons, tax, spend, ["Coupon_Code", "Discount_pct"]))
+def _metrics(days: DataFrame, keys: list) -> DataFrame:
+    return profit_metrics(round_totals(sum_days(days, keys), keys))
+
+
+def coupon_profit_numeric(days: DataFrame) -> DataFrame:
+    """Profit per (code, discount) from :func:`profit_days`, as numbers, lowest margin first, nulls last."""
+    metrics = _metrics(days, COUPON_KEYS)
     return metrics.orderBy(F.asc_nulls_last("profit_margin")).select(
         "Coupon_Code",
         F.col("Discount_pct").alias("discount_pct"),
@@ -247,9 +303,9 @@ def coupon_profit_numeric(sales: DataFrame, coupons: DataFrame, tax: DataFrame,
     )
 
 
-def discount_profit_numeric(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
-    """Profit per discount level with numeric columns, lowest margin first, nulls last."""
-    metrics = profit_metrics(profit_rollup(sales, coupons, tax, spend, ["Discount_pct"]))
+def discount_profit_numeric(days: DataFrame) -> DataFrame:
+    """Profit per discount level from :func:`profit_days`, as numbers, lowest margin first, nulls last."""
+    metrics = _metrics(days, ["Discount_pct"])
     return metrics.orderBy(F.asc_nulls_last("profit_margin")).select(
         F.col("Discount_pct").alias("discount_pct"),
         "coupon_used_count",
@@ -274,16 +330,14 @@ def _as_text_report(metrics: DataFrame, with_code: bool) -> DataFrame:
     return metrics.select(*columns).orderBy("profit_margin_pct")
 
 
-def coupon_profit(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
-    """Profit per (code, discount) with percent columns as text, sorted by margin text."""
-    metrics = profit_metrics(profit_rollup(sales, coupons, tax, spend, ["Coupon_Code", "Discount_pct"]))
-    return _as_text_report(metrics, with_code=True)
+def coupon_profit(days: DataFrame) -> DataFrame:
+    """Profit per (code, discount) from :func:`profit_days`, percent columns as text, sorted by margin text."""
+    return _as_text_report(_metrics(days, COUPON_KEYS), with_code=True)
 
 
-def discount_profit(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
-    """Profit per discount level with percent columns as text, sorted by margin text."""
-    metrics = profit_metrics(profit_rollup(sales, coupons, tax, spend, ["Discount_pct"]))
-    return _as_text_report(metrics, with_code=False)
+def discount_profit(days: DataFrame) -> DataFrame:
+    """Profit per discount level from :func:`profit_days`, percent columns as text, sorted by margin text."""
+    return _as_text_report(_metrics(days, ["Discount_pct"]), with_code=False)
 
 
 def allocation_conservation_check(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spend: DataFrame) -> DataFrame:
@@ -359,12 +413,12 @@ def unallocated_spend(sales: DataFrame, coupons: DataFrame, tax: DataFrame, spen
 
 def delivery_share_check(sales: DataFrame, coupons: DataFrame, tax: DataFrame) -> DataFrame:
     """Per order among taxed lines: line count, charge range, and the sum of the lines' delivery shares."""
-    taxed = taxed_lines(sales, coupons, tax).where(F.col("Transaction_ID").isNotNull())
-    share = (F.coalesce(F.col("Delivery_Charges"), zero()) / F.col("transaction_line_count")).cast("decimal(28,12)")
+    taxed = taxed_base(sales, coupons, tax).where(F.col("Transaction_ID").isNotNull())
+    charges = F.sum(F.coalesce(F.col("Delivery_Charges"), zero())).cast("decimal(20,2)")
     checked = taxed.groupBy("Transaction_ID").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("Delivery_Charges").alias("charge_min"),
         F.max("Delivery_Charges").alias("charge_max"),
-        F.sum(share).cast("double").alias("share_sum"),
+        (charges / F.count(F.lit(1))).cast("double").alias("share_sum"),
     )
     return checked.withColumn("consistent", F.col("charge_min").eqNullSafe(F.col("charge_max")))

@@ -88,25 +88,25 @@ def discount_profit_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 def coupon_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Net profit and margin per coupon code, percent columns as text, sorted by margin text."""
     t = load_clean_inputs(spark, input_dir)
-    return profit_ops.coupon_profit(t.sales, t.coupons, t.tax, t.spend)
+    return profit_ops.coupon_profit(profit_ops.profit_days(t.sales, t.coupons, t.tax, t.spend))
 
 
 def discount_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Net profit and margin per discount level, percent columns as text, sorted by margin text."""
     t = load_clean_inputs(spark, input_dir)
-    return profit_ops.discount_profit(t.sales, t.coupons, t.tax, t.spend)
+    return profit_ops.discount_profit(profit_ops.profit_days(t.sales, t.coupons, t.tax, t.spend))
 
 
 def coupon_profit_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
     """Net profit and margin per coupon code as numbers, lowest margin first."""
     t = load_clean_inputs(spark, input_dir)
-    return profit_ops.coupon_profit_numeric(t.sales, t.coupons, t.tax, t.spend)
+    return profit_ops.coupon_profit_numeric(profit_ops.profit_days(t.sales, t.coupons, t.tax, t.spend))
 
 
 def discount_profit_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
     """Net profit and margin per discount level as numbers, lowest margin first."""
     t = load_clean_inputs(spark, input_dir)
-    return profit_ops.discount_profit_numeric(t.sales, t.coupons, t.tax, t.spend)
+    return profit_ops.discount_profit_numeric(profit_ops.profit_days(t.sales, t.coupons, t.tax, t.spend))
 
 
 def coupon_family_margins(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def coupon_family_margins(spark: SparkSession, input_dir: str) -> DataFrame:
 def coupon_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per code: eligible lines, redemptions, redemption rate and profit."""
     t = load_clean_inputs(spark, input_dir)
-    profit = profit_ops.coupon_profit_numeric(t.sales, t.coupons, t.tax, t.spend)
+    profit = profit_ops.coupon_profit_numeric(profit_ops.profit_days(t.sales, t.coupons, t.tax, t.spend))
     return coupon_ops.coupon_scorecard(t.sales, t.coupons, profit)
 
 

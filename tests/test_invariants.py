@@ -42,14 +42,19 @@ def test_code_and_discount_totals_agree(spark, small_inputs):
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_inputs):
-    from campaign_metrics.operators.profit import coupon_profit_numeric
+    from campaign_metrics.operators.profit import profit_days
 
     t = load_clean_inputs(spark, small_inputs)
-    base = sorted(coupon_profit_numeric(t.sales, t.coupons, t.tax, t.spend).collect())
-    shuffled = sorted(coupon_profit_numeric(t.sales.repartition(13), t.coupons, t.tax, t.spend).collect())
+    base = sorted(profit_days(t.sales, t.coupons, t.tax, t.spend).collect())
+    shuffled = sorted(profit_days(t.sales.repartition(13), t.coupons, t.tax, t.spend).collect())
     assert base == shuffled
 
 
+def test_profit_reads_the_order_lines_once(spark, small_inputs):
+    for report in (coupons.coupon_profit, coupons.discount_profit, coupons.coupon_profit_rollup, coupons.delivery_share_check):
+        assert _plan(report(spark, small_inputs)).count("order_lines.parquet") == 1
+
+
 def test_plans_stay_in_the_jvm_and_never_cross_join(spark, small_inputs):
     for df in (
         coupons.coupon_profit(spark, small_inputs),
