@@ -38,6 +38,7 @@ class Encoder(dict):
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.pieces = regex.compile(SPLIT)
         self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.parts: dict[bytes, list[bytes]] = {}
         # The automaton takes strings; Latin-1 gives every byte one character.
         self.automaton = ahocorasick.Automaton()
         # For every token, the longest token that it begins with, if any.
@@ -47,21 +48,46 @@ class Encoder(dict):
             self.shorter[token] = next((p for n in range(len(token) - 1, 0, -1) if (p := token[:n]) in ranks), None)
         self.automaton.make_automaton()
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """The tokens of a short text by definition: the adjacent pair of lowest rank merges first."""
+    def merged(self, text: bytes, least: int = 1) -> list[bytes]:
+        """The tokens of a short text by definition: the adjacent pair of lowest rank merges first, until ``least`` are left."""
         parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
+        while len(parts) > least:
             rank, at = min((self.ranks.get(a + b, 1 << 32), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 32:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def last_merge(self, token: bytes) -> list[bytes]:
+        """The two parts that merge into a token last; more parts if merging never makes it, one for a single byte."""
+        found = self.parts.get(token)
+        if found is None:
+            found = self.parts[token] = self.merged(token, 2)
+        return found
+
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether merging leaves two tokens as they are when one follows the other.
+
+        Their merges are undone, the latest first. If at some time the parts
+        that touch could merge before the next merge on either side, they would have.
+        """
+        if max(len(self.last_merge(left)), len(self.last_merge(right))) > 2:
+            return False
+        ranks, limit = self.ranks, 1 << 32
+        while ranks.get(left + right, limit) >= limit:
+            if len(left) == len(right) == 1:
+                return True
+            if len(right) == 1 or (len(left) > 1 and ranks[left] > ranks[right]):
+                limit, left = ranks[left], self.last_merge(left)[1]
+            else:  # of equal ranks the pair further left merges first
+                limit, right = ranks[right] + 1, self.last_merge(right)[0]
+        return False
+
     def adjacent(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging leaves two tokens as they are when one follows the other."""
+        """Whether the second token can follow the first, which is empty at the start of a piece; remembered."""
         if len(self.fits) >= REMEMBERED:
             self.fits.clear()
-        fits = self.fits[pair] = not pair[0] or self.merged(b"".join(pair)) == [*pair]
+        fits = self.fits[pair] = not pair[0] or self.stay_apart(*pair)
         return fits
 
     def split(self, piece: bytes) -> list[bytes]:
