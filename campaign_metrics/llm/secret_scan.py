@@ -15,6 +15,8 @@ PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{
 KINDS = [*PATTERNS, "random"]
 # Strings that the character models judge: long runs of the characters that keys are written in.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# A word stands by itself; pieces of longer strings, which may be keys, don't count.
+WORD = r"(?<![\p{L}\p{N}+/_=.-])[a-z]{3,19}+(?![\p{L}\p{N}+/_=-])"
 # The models tell ASCII characters apart, so the table of all transitions has a fixed size.
 CODES = 128
 SMOOTHING = 16
@@ -62,18 +64,34 @@ def located(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "base", free.alias("candidates"))
 
 
-def labelled_samples(found: DataFrame) -> DataFrame:
-    """Strings to learn from, as (``value``, ``secret``): pattern matches against all other long runs.
+def frequent_words(docs: DataFrame, least_texts: int) -> DataFrame:
+    """The words in lower case (``word``) that at least ``least_texts`` texts use."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    return counts.where(F.col("texts") >= least_texts).select("word")
 
-    Of assignments only the assigned value counts. Equal strings count once, so
-    one that is copied often doesn't outweigh the others.
+
+def labelled_samples(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Strings to learn from, as (``value``, ``secret``), all of a kind that is known beforehand.
+
+    Secrets are the pattern matches, of assignments only the value, and a
+    digest of every word in base 64, which is as random as a key. Ordinary
+    strings are long identifiers made of ``words`` and numbers in the usual
+    spellings. A first-order model sees only neighbouring characters, so a word
+    joined to itself tells as much as one joined to others. Candidates are never
+    learned from, however many there are. Equal strings count once.
     """
     bare = F.transform(
         "base", lambda s: F.when(s["rank"] == 0, F.regexp_extract(s["value"], ASSIGN, 2)).otherwise(s["value"])
     )
-    secrets = found.select(F.explode(bare).alias("value"), F.lit(True).alias("secret"))
-    others = found.select(F.explode("candidates.value").alias("value"), F.lit(False).alias("secret"))
-    return secrets.union(others).distinct()
+    matches = found.select(F.explode(bare).alias("value"), F.lit(True).alias("secret")).distinct()
+    word, number = F.col("word"), F.pmod(F.xxhash64("word"), F.lit(10**6)).cast("string")
+    snake, kebab, path = (F.concat_ws(mark, word, word, number, number, word) for mark in "_-/")
+    camel, capitals = F.concat(word, F.initcap("word"), F.initcap("word"), number), F.upper(snake)
+    random = F.base64(F.unhex(F.sha2("word", 256)))
+    known = [(F.concat_ws("_", snake, kebab, path, camel, capitals), False), (random, True)]
+    samples = F.array(*[F.struct(value.alias("value"), F.lit(secret).alias("secret")) for value, secret in known])
+    return matches.union(words.select(F.inline(samples)))
 
 
 def _transition(text: Column, at: Column) -> Column:
@@ -116,19 +134,24 @@ def character_models(samples: DataFrame) -> DataFrame:
     return ratios.agg(F.array_sort(F.collect_list(F.struct("id", "ratio")))["ratio"].alias("ratios"))
 
 
-def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = 5.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = 5.0, least_texts: int = 5
+) -> DataFrame:
     """Secrets in every text: ``doc_id`` and ``spans``, an array of (start, rank, finish, value).
 
     ``rank`` is the position in ``KINDS``: three kinds follow patterns, and
     ``random`` marks other long strings that the model of random strings
     explains better than the model of ordinary identifiers, by a log-likelihood
     ratio of more than ``least_ratio``. The models learn from ``samples``
-    (``value``, ``secret``) or, without them, from what the patterns found.
+    (``value``, ``secret``) or, without them, from what the patterns found and
+    from the words that at least ``least_texts`` texts use.
 
     There is one row per row of ``docs``; null and empty texts have no spans.
     """
     found = stored(located(docs))
-    models = stored(character_models(labelled_samples(found) if samples is None else samples)).scalar()
+    if samples is None:
+        samples = labelled_samples(found, frequent_words(docs, least_texts))
+    models = stored(character_models(samples)).scalar()
     rows = found.withColumn("ratios", F.when(F.size("candidates") > 0, models))
 
     def looks_random(span: Column) -> Column:
