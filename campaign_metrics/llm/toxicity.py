@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaign_metrics.llm.storage import stored
+
 # Terms are whole words and the beginnings of words, so inflected forms share some.
 BEGINNINGS = (4, 5, 6)
 STRIPPED = ".,;:!?\"'()[]{}*#$%&|<>-_"
@@ -59,11 +61,12 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[active].sum() + pairs, -30, 30))))
 
 
-def telling_terms(rows: list[np.ndarray], toxic: np.ndarray, terms: int) -> np.ndarray:
-    """The hashes that differ most in frequency between both labels, by a two-sample test."""
-    count = lambda chosen: np.bincount(np.concatenate([np.zeros(0, np.int64), *chosen]), minlength=TERM_SPACE)
-    pos, neg = count([r for r, t in zip(rows, toxic) if t]), count([r for r, t in zip(rows, toxic) if not t])
-    n_pos, n_neg = max(toxic.sum(), 1), max((~toxic).sum(), 1)
+def telling_terms(pos: np.ndarray, neg: np.ndarray, n_pos: int, n_neg: int, terms: int = 8192) -> np.ndarray:
+    """The hashes that differ most in frequency between both labels, by a two-sample test.
+
+    ``pos`` and ``neg`` have for every hash the number of texts with it, of ``n_pos`` toxic and ``n_neg`` other ones.
+    """
+    n_pos, n_neg = max(n_pos, 1), max(n_neg, 1)
     share = (pos + neg + 1) / (n_pos + n_neg + 2)
     z = np.abs(pos / n_pos - neg / n_neg) / np.sqrt(share * (1 - share) * (1 / n_pos + 1 / n_neg))
     z[pos + neg < 3] = 0
@@ -71,18 +74,36 @@ def telling_terms(rows: list[np.ndarray], toxic: np.ndarray, terms: int) -> np.n
     return best[z[best] > 3]
 
 
+def term_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """In how many toxic and other texts every term occurs, and how many of both there are.
+
+    Whole texts count, and there are at most ``TERM_SPACE`` sums, whatever their length.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the texts themselves.
+        terms, counts = Terms(), np.zeros((2, TERM_SPACE + 1), np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch.column("text"), batch.column("toxic")):
+                counts[int(toxic.as_py() == 1), np.r_[terms.of(text.as_py()), TERM_SPACE]] += 1
+        found = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch({"term": pa.array(found), "neg": pa.array(counts[0, found]), "pos": pa.array(counts[1, found])})
+
+    sums = texts.mapInArrow(scan, "term long, neg long, pos long").groupBy("term").agg(F.sum("neg"), F.sum("pos")).toArrow()
+    counts = np.zeros((2, TERM_SPACE + 1), np.int64)
+    counts[:, sums[0].to_numpy()] = sums[1].to_numpy(), sums[2].to_numpy()
+    return counts[1, :-1], counts[0, :-1], int(counts[1, -1]), int(counts[0, -1])
+
+
 def fit(
-    rows: list[np.ndarray], toxic: np.ndarray, terms: int = 8192, rank: int = 4, passes: int = 20, seed: int = 7
+    active: list[np.ndarray], toxic: np.ndarray, chosen: np.ndarray, rank: int = 4, passes: int = 20, seed: int = 7
 ) -> FactorizationMachine:
-    """A machine fitted to texts, given as arrays of term hashes, and their labels, by stochastic gradient steps.
+    """A machine fitted to texts, given as places of their terms in ``chosen``, and their labels.
 
-    Steps adapt to each weight (Adagrad). Without rows of both labels the score is the same for every text.
+    Stochastic gradient steps adapt to each weight (Adagrad). Without rows of both labels the score is the same for
+    every text.
     """
-    chosen = telling_terms(rows, toxic, terms)
     index = {int(h): i for i, h in enumerate(chosen)}
-    place = np.full(TERM_SPACE, -1)
-    place[chosen] = np.arange(len(chosen))
-    active = [p[p >= 0] for p in (place[r] for r in rows)]
     random = np.random.default_rng(seed)
     mean = (toxic.sum() + 1) / (len(toxic) + 2)
     bias, weights = float(np.log(mean / (1 - mean))), np.zeros(len(chosen))
@@ -90,7 +111,7 @@ def fit(
     sums = [1e-6, np.full(len(chosen), 1e-6), np.full((len(chosen), rank), 1e-6)]
     machine = FactorizationMachine(index, bias, weights, factors)
     for _ in range(passes):
-        for i in random.permutation(len(rows)):
+        for i in random.permutation(len(active)):
             a = active[i]
             error = machine.score(a) - toxic[i]
             sums[0] += error**2
@@ -105,29 +126,30 @@ def fit(
     return machine
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 8000, most_terms: int = 20_000) -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> FactorizationMachine:
     """A machine learned from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     At most ``most_rows`` labelled rows are used, those with the smallest hash
-    of their id, and of a text at most ``most_terms`` different terms, again
-    those of smallest hash; so what reaches the driver is bounded at every
-    size of the input. Scores read whole texts.
+    of their id. The terms are chosen by counts over the whole texts, and only
+    those reach the driver, so that is bounded at every size of the input.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
+    telling = telling_terms(*term_counts(texts))
+    places = {int(h): i for i, h in enumerate(telling)}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms()
+        terms = Terms(places)
         for batch in batches:
-            found = [np.sort(terms.of(t.as_py()))[:most_terms].astype(np.int32) for t in batch.column("text")]
+            found = [np.sort(terms.of(t.as_py())).astype(np.int32) for t in batch.column("text")]
             toxic = batch.column("toxic").cast(pa.int32())
             yield pa.record_batch({"toxic": toxic, "terms": pa.array([f.tobytes() for f in found], pa.binary())})
 
     rows = texts.mapInArrow(scan, "toxic int, terms binary").toArrow()
     # A fixed order makes equal inputs give equal machines.
     rows = sorted(zip(rows["terms"].to_pylist(), rows["toxic"].to_pylist()))[:most_rows]
-    return fit([np.frombuffer(t, np.int32) for t, _ in rows], np.array([y == 1 for _, y in rows], bool))
+    return fit([np.frombuffer(t, np.int32) for t, _ in rows], np.array([y == 1 for _, y in rows], bool), telling)
 
 
 def toxicity_scores(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
