@@ -11,6 +11,8 @@ from campaign_metrics.llm.storage import stored, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 16
+# With a least rate, no kind of text is taken less often than this share of the mean in the domain that is to grow least.
+LEAST_SHARE = 1 / 16
 # Shares that tell kinds of text apart, each from 0 to 1, and the number of words on a log scale.
 FEATURES = {
     "symbols": r"[^\p{L}\p{N}\s.,;:'\"()-]+",
@@ -70,7 +72,7 @@ def domain_posteriors(binned: DataFrame, labelled: DataFrame, domains: list) ->
 
 
 def fitted_rates(
-    profiles: DataFrame, weights: list[float], scale: float | None, steps: int, pull: float
+    profiles: DataFrame, weights: list[float], scale: float | None, steps: int, pull: float, least_rate: float
 ) -> DataFrame:
     """``profiles`` (``posterior``, ``tokens``) with the ``rate`` that least squares gives to each.
 
@@ -78,6 +80,9 @@ def fitted_rates(
     ``pull`` times the squared distance of the rates from ``scale``, over rates
     of zero or more, by projected gradient steps. Each step is one aggregation
     over all profiles; only one number per domain reaches the driver.
+
+    The rates are proportional to ``scale``, so raising all of them until the
+    smallest is ``least_rate`` leaves the domains' shares as fitted.
     """
     domains = range(len(weights))
     expected = lambda rate: [F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(k))) for k in domains]
@@ -85,14 +90,20 @@ def fitted_rates(
     total = sum(have) or 1.0
     targets = [w / sum(weights) for w in weights]
     shares = [max(x / total, 1e-9) for x in have]
+    unshrunk = max([s / t for s, t in zip(shares, targets) if t > 0])
     if scale is None:
-        scale = max([s / t for s, t in zip(shares, targets) if t > 0])
+        scale = unshrunk
+    bound = LEAST_SHARE * scale / unshrunk if least_rate > 0 else 0.0
     rated = profiles.withColumn("rate", F.lit(float(scale)))
     for _ in range(steps):
         got = [x or 0.0 for x in rated.agg(*expected(F.col("rate"))).first()]
         errors = [(g / total - scale * t) / s for g, t, s in zip(got, targets, shares)]
         slope = sum((F.get("posterior", F.lit(k)) * e for k, e in enumerate(errors)), pull * (F.col("rate") - scale))
-        rated = stored(rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - slope / (1 + pull))))
+        rated = stored(rated.withColumn("rate", F.greatest(F.lit(bound), F.col("rate") - slope / (1 + pull))))
+    smallest = rated.agg(F.min("rate")).first()[0] if least_rate > 0 else None
+    if smallest is not None and smallest < least_rate:
+        raised = F.greatest(F.lit(float(least_rate)), F.col("rate") * (least_rate / smallest))
+        rated = rated.withColumn("rate", raised)
     return rated
 
 
@@ -103,6 +114,7 @@ def mixing_rates(
     scale: float | None = None,
     steps: int = 12,
     pull: float = 1e-3,
+    least_rate: float = 0.0,
 ) -> DataFrame:
     """How often to take each document so that the domains' tokens match ``weights``.
 
@@ -111,7 +123,9 @@ def mixing_rates(
     ``labelled`` (``doc_id``, ``domain``) holds known domains of some documents;
     all documents, the labelled ones too, count towards every domain by their
     posterior. The expected tokens after mixing are ``scale`` times those of
-    ``docs``; by default just so many that no domain has to shrink.
+    ``docs``; by default just so many that no domain has to shrink. Single
+    documents can still get less than 1; ``least_rate`` raises the scale until
+    none gets less than that.
 
     Documents with equal posteriors share a rate, so the fit runs over the
     different posteriors, of which there are as many as combinations of bins
@@ -121,7 +135,7 @@ def mixing_rates(
     binned = stored(surface_bins(docs))
     scored = stored(domain_posteriors(binned, labelled, list(weights)))
     profiles = stored(scored.groupBy("bins", "posterior").agg(F.sum("tokens").alias("tokens")))
-    rates = fitted_rates(profiles, list(weights.values()), scale, steps, pull)
+    rates = fitted_rates(profiles, list(weights.values()), scale, steps, pull, least_rate)
     return scored.join(rates.select("bins", "rate"), "bins").select("doc_id", "tokens", "posterior", "rate")
 
 

@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -
 
 def mix_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Every document once or more, so that good text has its target share of all tokens."""
-    return mixing.mix(docs, queries.quality_labels(spark, input_dir), queries.QUALITY_WEIGHTS)
+    return mixing.mix(docs, queries.quality_labels(spark, input_dir), queries.QUALITY_WEIGHTS, least_rate=1.0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
