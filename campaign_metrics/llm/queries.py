@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from campaign_metrics.llm import (
     bit_sliced,
     bpe,
+    conversation_repair,
     exact_dedup,
     line_dedup,
     mixing,
+    periodic_runs,
+    personal_data,
     secret_scan,
     simhash,
     substring_dedup,
@@ -91,19 +95,31 @@ def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, input_dir, "documents"))
 
 
+def _span_report(found: DataFrame, kinds: Sequence[str], patterned: int, base: Column) -> DataFrame:
+    """How many ``base`` spans of the first ``patterned`` kinds there are, a digest of them, and all spans as text."""
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter(base, lambda span: span["rank"] == rank)).cast("long").alias(f"n_{kinds[rank]}")
+
+    def listed(spans: str | Column) -> Column:
+        kind = lambda span: F.get(F.array(*map(F.lit, kinds)), span["rank"])
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["finish"])), ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, range(patterned)), digest, listed("spans").alias("spans"))
+
+
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where every document holds secrets: counts and a digest for the pattern kinds, and all spans as text."""
     found = secret_scan.find_secrets(_table(spark, input_dir, "documents"))
-    kinds = F.array(*map(F.lit, secret_scan.KINDS))
-    base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.PATTERNS))
-    listed = lambda spans: F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["finish"])), ","
-    )
-    counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(secret_scan.PATTERNS)
-    ]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    patterned = len(secret_scan.PATTERNS)
+    return _span_report(found, secret_scan.KINDS, patterned, F.filter("spans", lambda s: s["rank"] < patterned))
+
+
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest for the patterns, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, input_dir, "documents"))
+    return _span_report(found, personal_data.KINDS, len(personal_data.KINDS), F.filter("spans", lambda s: ~s["learned"]))
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,3 +131,48 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """All documents without the lines of passages that appeared before."""
     return line_dedup.drop_repeated_lines(_table(spark, input_dir, "documents"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the one with most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    # Of two runs, the one with more periods comes first; fractions are compared by their cross products.
+    periods = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    order = lambda a, b: F.when(periods(a, b) != 0, F.signum(periods(a, b))).otherwise(
+        F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"]))
+    )
+    best = F.get(F.array_sort("runs", lambda a, b: order(a, b).cast("int")), F.lit(0))
+    listed = F.array_sort(F.transform("runs", lambda r: F.struct(r["start"], r["period"], r["length"])))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_report(conv_ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """The faults and repair of every conversation in ``conv_ids`` with lines in ``rows``, and a digest of the repaired lines.
+
+    A conversation without lines has no faults and an empty audit.
+    """
+    repaired = conversation_repair.repair_conversations(rows)
+    line = F.struct("position", F.concat("role", F.lit(":"), "text").alias("line"))
+    texts = repaired.lines.groupBy("conv_id").agg(F.array_join(F.sort_array(F.collect_list(line))["line"], "\n").alias("text"))
+    counts = [c for c in repaired.audits.columns if c not in ("conv_id", "audit")]
+    return (
+        conv_ids.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+        .join(repaired.audits, "conv_id", "left")
+        .join(texts, "conv_id", "left")
+        .select(
+            "conv_id",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.sha2(F.coalesce("text", F.lit("")), 256).alias("repaired_sha256"),
+        )
+    )
