@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaign_metrics.functions.dates import MONTH_ABBREVIATIONS
 from campaign_metrics.functions.money import is_redeemed
 from campaign_metrics.functions.segments import tenure_segment
 from campaign_metrics.functions.sketches import approx_distinct
 from campaign_metrics.operators.eligibility import attach_coupons
+from campaign_metrics.operators.joins import bounded_broadcast
 
 
 def _skipped(status: F.Column, order_id: F.Column) -> F.Column:
@@ -79,3 +81,27 @@ def segment_counts(customers: DataFrame) -> DataFrame:
         .groupBy("tenure_segment", "Gender", "Location")
         .agg(F.count(F.lit(1)).alias("customer_count"))
     )
+
+
+def remarketing_offers(sales: DataFrame, coupons: DataFrame, customers: DataFrame) -> DataFrame:
+    """The coupon to send each audience member in the month after the latest order.
+
+    It is for the category, among those with an offer in that month, of which the customer has bought most lines;
+    then the higher discount and the first name decide. Lines are counted per customer and category before any of
+    them is compared. Customers who bought no such category keep a row without an offer.
+    """
+    audience = remarketing_audience(sales, coupons, customers)
+    latest = sales.agg(F.max("Transaction_Date_fmt")).first()[0]
+    month = MONTH_ABBREVIATIONS[latest.month % 12] if latest else None
+    offers = bounded_broadcast(coupons.where(F.col("Month") == F.lit(month)).drop("Month").distinct())
+    keys = ["CustomerID", "Product_Category", "Coupon_Code", "Discount_pct"]
+    bought = sales.select("CustomerID", "Product_Category").join(offers, ["Product_Category"])
+    counts = bought.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_count"))
+    order = F.struct(-F.col("line_count"), -F.col("Discount_pct"), "Product_Category")
+    best = counts.groupBy("CustomerID").agg(F.min_by(F.struct(*keys[1:], "line_count"), order).alias("best"))
+    return audience.join(best, ["CustomerID"], "left").select(
+        "CustomerID",
+        F.lit(month).cast("string").alias("Month"),
+        *[f"best.{c}" for c in keys[1:]],
+        F.coalesce("best.line_count", F.lit(0)).alias("line_count"),
+    )

@@ -16,10 +16,12 @@ from campaign_metrics.operators.joins import bounded_broadcast
 OFFER_COLUMNS = ["Month", "Product_Category", "Coupon_Code", "Discount_pct"]
 
 
-def attach_coupons(sales: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Inner join of cleaned lines with the offer for their category and month name.
+def attach_coupons(sales: DataFrame, coupons: DataFrame, how: str = "inner") -> DataFrame:
+    """Join cleaned lines with the offer for their category and month name.
 
     Lines with a null date, or whose category has no offer that month, drop out.
+    With ``how="left"``, for lines that all have a date, those without an offer
+    stay and have a null code and discount.
     The offer table is small and fixed in size, so it is broadcast once its
     size has been checked, and the join runs map-side with no shuffle.
 
@@ -41,7 +43,7 @@ def attach_coupons(sales: DataFrame, coupons: DataFrame) -> DataFrame:
     joined = sales.join(
         offers,
         (F.col("Product_Category") == F.col("_offer_category")) & (line_month == F.col("_offer_month")),
-        "inner",
+        how,
     )
     # Every joined line has a date (a dateless line's key 0 matches no offer).
     rest = [c for c in sales.columns if c not in ("Product_Category", "Month")]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_metrics.operators import baskets as basket_ops
 from campaign_metrics.operators import coupons as coupon_ops
 from campaign_metrics.operators import profit as profit_ops
 from campaign_metrics.plans.inputs import load_clean_inputs
+from campaign_metrics.sources.readers import read_input
 
 
 def redemption_rate(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -137,3 +139,8 @@ def delivery_share_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per order: do the delivery shares of its taxed lines add back up to the charge?"""
     t = load_clean_inputs(spark, input_dir)
     return profit_ops.delivery_share_check(t.sales, t.coupons, t.tax)
+
+
+def category_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Product categories that are bought together, and how much more often than by chance."""
+    return basket_ops.category_pairs(read_input(spark, input_dir, "order_lines"))

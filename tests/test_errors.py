@@ -8,7 +8,7 @@ import pytest
 
 from campaign_metrics.plans import audits, cleaning, pipeline, revenue
 from campaign_metrics.plans.inputs import output_root
-from campaign_metrics.sources.sinks import table_location
+from campaign_metrics.sources.sinks import published_table
 from tests.fixtures import SALES, SHOPPERS, SPEND, write_inputs
 
 
@@ -96,8 +96,8 @@ def test_bad_tax_rate_fails_the_rebuild_before_any_table_is_replaced(spark, scra
         "online_sales_fmt": 10, "marketing_spend_fmt": 4, "tax_amount_fmt": 3, "customers_segmented": 5,
     }
     pipeline.run_all_reports(spark, good, root).collect()
-    location = lambda name: table_location(output_root(spark, good, root), name)
-    before = spark.read.parquet(location("coupon_profit")).collect()
+    table = lambda name: published_table(spark, output_root(spark, good, root), name)
+    before = table("coupon_profit").collect()
     write_inputs(f"{scratch}/in", order_lines=SALES[:3], gst_rates=[("Shirts", "12.5%")])
     for job in (cleaning.rebuild_derived_tables, pipeline.run_all_reports):
         with pytest.raises(Exception, match="malformed tax rate"):
@@ -106,8 +106,8 @@ def test_bad_tax_rate_fails_the_rebuild_before_any_table_is_replaced(spark, scra
     for job in (cleaning.clean_order_lines, pipeline.run_all_reports):
         with pytest.raises(Exception, match="malformed order date"):
             job(spark, good, root)
-    assert spark.read.parquet(location("online_sales_fmt")).count() == 10
-    assert spark.read.parquet(location("coupon_profit")).collect() == before
+    assert table("online_sales_fmt").count() == 10
+    assert table("coupon_profit").collect() == before
     write_inputs(f"{scratch}/in", order_lines=SALES[:3])
     assert cleaning.clean_order_lines(spark, good, root).count() == 3
 
