@@ -6,8 +6,8 @@ rate, priced and rounded to 1 place. Two kinds of results are built on them.
 * Line lists: ``taxed_lines``, ``allocate_spend`` and ``line_costs`` keep one
   row per line.
 * Profit reports read the lines once and shrink them in steps:
-  ``order_parts`` sums the lines of an order and divides its delivery charges
-  by its number of lines, ``redeemed_days`` sums those parts per day, where
+  ``order_parts`` moves the lines to their order's task, sums them there and
+  divides the order's delivery charges by its number of lines, ``redeemed_days`` sums those parts per day, where
   they meet the day's ad spend, and ``sum_days`` adds up the days.
 
 An order's line count and a day's revenue cover lines of every status, so both
@@ -38,23 +38,26 @@ TOTALS = (
 )
 
 
+def _spread(*values: str) -> Column:
+    """Deals lines without an order id out by their other values; 0 for all others, which stay with their order."""
+    return F.when(F.col("Transaction_ID").isNull(), F.pmod(F.xxhash64(*values), F.lit(SPREAD))).otherwise(0)
+
+
 def with_order_line_counts(lines: DataFrame) -> DataFrame:
     """Add ``transaction_line_count``: lines sharing the order id, null ids counting as one order.
 
-    Lines without an order id are dealt out by their other values, as they
-    match no order and take their count from a single total.
+    Lines move once, to the task of their order. Those without an order id are dealt out, as they match no order, and
+    take their count from a single total; only their rows are read for it.
     """
-    order = F.col("Transaction_ID")
-    values = F.xxhash64("Transaction_Date_fmt", "Product_Category", "Quantity", "Avg_Price", "Delivery_Charges")
-    spread = F.when(order.isNull(), F.pmod(values, F.lit(SPREAD))).otherwise(0)
-    count = F.count(F.lit(1))
-    counts = lines.groupBy(order.alias("_order"), spread.alias("_part")).agg(count.alias("_count"))
+    spread = _spread("Transaction_Date_fmt", "Product_Category", "Quantity", "Avg_Price", "Delivery_Charges")
+    count, order = F.count(F.lit(1)), F.col("Transaction_ID")
     without_id = lines.where(order.isNull()).agg(count).scalar()
-    joined = lines.withColumn("_spread", spread).join(
-        counts, (order == F.col("_order")) & (F.col("_spread") == F.col("_part")), "left"
-    )
-    return joined.withColumn("transaction_line_count", F.coalesce("_count", without_id)).drop(
-        "_order", "_part", "_spread", "_count"
+    counted = count.over(Window.partitionBy("Transaction_ID", "_spread"))
+    return (
+        lines.withColumn("_spread", spread)
+        .withColumn("transaction_line_count", counted)
+        .withColumn("transaction_line_count", F.when(order.isNull(), without_id).otherwise(F.col("transaction_line_count")))
+        .drop("_spread")
     )
 
 
@@ -174,31 +177,71 @@ def line_parts(taxed: DataFrame, keys: list) -> DataFrame:
     )
 
 
+def order_sums(taxed: DataFrame, keys: list) -> DataFrame:
+    """Taxed lines summed per order, group in ``keys``, day and redemption.
+
+    Lines move once, to the task of their order, and everything that concerns an order is worked out there. Lines
+    without an order id are dealt out over many tasks.
+    """
+    revenue = F.col("revenue_after_discount")
+    lines = taxed.select(
+        *_by_day(keys),
+        "Transaction_ID",
+        _spread("Transaction_Date_fmt", *keys, "revenue_after_discount", "Delivery_Charges").alias("spread"),
+        is_redeemed(F.col("Coupon_Status")).alias("redeemed"),
+        revenue.alias("revenue"),
+        F.col("discount_amount").alias("discount"),
+        F.when(revenue.isNotNull(), F.coalesce(F.col("Delivery_Charges"), zero())).alias("charges"),
+        line_tax(revenue, F.col("GST_fmt")).alias("tax"),
+    ).repartition("Transaction_ID", "spread")
+    return lines.groupBy("Transaction_ID", "spread", *_by_day(keys), "redeemed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("discount").alias("discount"),
+        F.sum("charges").cast("decimal(20,2)").alias("charges"),
+        F.sum("tax").cast("decimal(38,3)").alias("tax"),
+    )
+
+
+def _delivery_share(charges: Column, lines: Column) -> Column:
+    return (charges.cast("decimal(20,2)") / lines.cast("decimal(14,0)")).cast("decimal(28,12)")
+
+
+def delivery_costs() -> Column:
+    """Charges in :func:`order_sums` over their order's number of lines; null without an order id."""
+    order_lines = F.sum("lines").over(Window.partitionBy("Transaction_ID", "spread"))
+    return F.when(F.col("Transaction_ID").isNotNull(), _delivery_share(F.col("charges"), order_lines))
+
+
+def as_parts(sums: DataFrame, delivery: Column) -> DataFrame:
+    """:func:`order_sums` with their ``delivery`` costs as parts for :func:`redeemed_days`.
+
+    All lines without an order id form one order, whose size is only known at the end. Their charges stay apart, in
+    ``open_charges``, with the number of lines in ``open_lines``.
+    """
+    no_id = F.col("Transaction_ID").isNull()
+    return sums.withColumns(
+        {
+            "costs": (F.coalesce(delivery, F.when(F.col("charges").isNotNull(), zero())) + F.col("tax")).cast("decimal(28,12)"),
+            "open_charges": F.when(no_id, F.col("charges")),
+            "open_lines": F.when(no_id, F.col("lines")),
+        }
+    ).drop("charges", "tax")
+
+
 def order_parts(taxed: DataFrame, keys: list, with_orders: bool = False) -> DataFrame:
-    """Taxed lines summed per group in ``keys``, day, order and redemption, with their exact ``costs``.
+    """Taxed lines summed per order, group in ``keys``, day and redemption, with their exact ``costs``.
 
-    Delivery charges are summed and then divided by the order's line count, so
-    single lines are never joined to their order. Lines without an order id
-    form one order; they shrink to a row per group and day before they meet.
     With ``with_orders``, ``orders`` is 1 in one redeemed part per order and
     group and 0 elsewhere, so that its sum counts distinct orders.
     """
-    revenue, order = F.col("revenue_after_discount"), F.col("Transaction_ID")
-    charge = F.when(revenue.isNotNull(), F.coalesce(F.col("Delivery_Charges"), zero()))
-    parts = taxed.groupBy(*_by_day(keys), "Transaction_ID", is_redeemed(F.col("Coupon_Status")).alias("redeemed")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(revenue).alias("revenue"),
-        F.sum("discount_amount").alias("discount"),
-        F.sum(charge).cast("decimal(20,2)").alias("charges"),
-        F.sum(line_tax(revenue, F.col("GST_fmt"))).alias("tax"),
-    )
-    order_lines = F.sum("lines").over(Window.partitionBy("Transaction_ID")).cast("decimal(14,0)")
-    parts = parts.withColumn("costs", (F.col("charges") / order_lines).cast("decimal(28,12)") + F.col("tax"))
+    sums = order_sums(taxed, keys)
+    parts = as_parts(sums, delivery_costs())
     if with_orders:
-        group = Window.partitionBy("Transaction_ID", *keys).orderBy(F.desc("redeemed"), "Transaction_Date_fmt")
-        first = (F.row_number().over(group) == 1) & F.col("redeemed") & order.isNotNull()
+        group = Window.partitionBy("Transaction_ID", "spread", *keys).orderBy(F.desc("redeemed"), "Transaction_Date_fmt")
+        first = (F.row_number().over(group) == 1) & F.col("redeemed") & F.col("Transaction_ID").isNotNull()
         parts = parts.withColumn("orders", first.cast("int"))
-    return parts.drop("Transaction_ID", "charges", "tax")
+    return parts.drop("Transaction_ID", "spread")
 
 
 def redeemed_days(parts: DataFrame, spend: DataFrame, keys: list) -> DataFrame:
@@ -209,9 +252,13 @@ def redeemed_days(parts: DataFrame, spend: DataFrame, keys: list) -> DataFrame:
     Each line counts once per spend row of its day (once when there is none).
     """
     orders = [F.sum("orders").alias("order_count")] if "orders" in parts.columns else []
-    per_day = parts.groupBy(*_by_day(keys), "redeemed").agg(
-        *orders, *[F.sum(c).alias(c) for c in ("lines", "revenue", "discount", "costs")]
-    )
+    sums = [c for c in ("lines", "revenue", "discount", "costs", "open_charges", "open_lines") if c in parts.columns]
+    per_day = parts.groupBy(*_by_day(keys), "redeemed").agg(*orders, *[F.sum(c).alias(c) for c in sums])
+    if "open_lines" in sums:
+        # There are as many rows here as groups and days, however many lines there are, so one task can add them up.
+        without_id = F.sum("open_lines").over(Window.partitionBy(F.lit(0)))
+        share = F.coalesce(_delivery_share(F.col("open_charges"), without_id), zero())
+        per_day = per_day.withColumn("costs", F.col("costs") + share)
     day_revenue = F.sum("revenue").over(Window.partitionBy("Transaction_Date_fmt"))
     joined = (
         per_day.withColumn("day_revenue", day_revenue)

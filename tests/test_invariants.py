@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from campaign_metrics.plans import audience, coupons, revenue
@@ -97,3 +98,18 @@ def test_order_dates_are_parsed_once_per_scan(spark, small_inputs):
 def test_dated_lines_are_selected_by_their_date_text(spark, small_inputs):
     plan = _plan(revenue.monthly_orders(spark, small_inputs))
     assert "PushedFilters: [IsNotNull(Transaction_Date)]" in plan
+
+
+@pytest.mark.parametrize("job", ["coupon_profit", "discount_profit", "coupon_profit_rollup"])
+def test_profit_reads_and_moves_order_lines_once(spark, small_inputs, job):
+    plan = _plan(getattr(coupons, job)(spark, small_inputs))
+    assert plan.count("order_lines.parquet") == 1
+    assert plan.count("Exchange hashpartitioning(Transaction_ID") == 1
+
+
+@pytest.mark.parametrize("job", ["taxed_lines", "line_costs"])
+def test_line_lists_move_order_lines_once(spark, small_inputs, job):
+    plan = _plan(getattr(coupons, job)(spark, small_inputs))
+    assert plan.count("Exchange hashpartitioning(Transaction_ID") == 1
+    # Any further read of the lines is for those without an order id.
+    assert plan.count("order_lines.parquet") - plan.count("IsNull(Transaction_ID)") == 1
