@@ -19,49 +19,45 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 WORD = r"(?<![\p{L}\p{N}+/_=.-])[a-z]{3,19}+(?![\p{L}\p{N}+/_=-])"
 # The models tell ASCII characters apart, so the table of all transitions has a fixed size.
 CODES = 128
-SMOOTHING = 16
+# How much the kinds of neighbouring characters count beside the characters themselves.
+KINDS_SHARE = 0.5
+PIECES = "array<struct<rank:int,i:int,before:int,value:string>>"
 SPANS = "array<struct<start:int,rank:int,finish:int,value:string>>"
 
 
-def _matches(text: str, found: str, pattern: str, rank: int) -> Column:
-    """Where the matches ``found`` of ``pattern`` lie in ``text``, as an array of ``SPANS``.
-
-    The text between the matches is split off, and the lengths of both kinds of
-    pieces are summed from left to right.
-    """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.col(found).alias("match"))
-
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["before"])
-        finish = start + F.length(piece["match"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), finish.alias("finish"), piece["match"].alias("value")
-        )
-        spans = F.when(finish.isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(finish.alias("at"), spans.alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(pieces, start, step, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPANS))
+def _pieces(text: str, pattern: str, rank: int) -> Column:
+    """The matches of ``pattern``, each with its number and the length of the text since the one before."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    before = F.transform(F.split(text, pattern, -1), F.length)
+    piece = lambda p, i: F.struct(F.lit(rank).alias("rank"), i.alias("i"), p["before"].alias("before"), p["value"].alias("value"))
+    pieces = F.transform(F.slice(F.arrays_zip(before.alias("before"), found.alias("value")), F.lit(1), F.size(found)), piece)
+    return F.when(F.size(found) > 0, pieces).otherwise(F.array().cast(PIECES))
 
 
 def located(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with its pattern matches (``base``) and the strings left to judge (``candidates``).
+    """Pattern matches (``base``) and the strings left to judge (``candidate``), one per row with its place.
 
-    Candidates that overlap a pattern match are left out. Offsets count code points.
+    Places are running sums over the pieces of a text, so the time grows with its length. Strings that overlap a
+    pattern match are neither; a text without any match keeps one row. ``row`` tells rows of ``docs`` apart. Offsets
+    count code points.
     """
-    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    patterns = {**PATTERNS, "random": CANDIDATE}
-    rows = rows.withColumns({k: F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
-    rows = rows.select("doc_id", *[_matches("text", k, p, i).alias(k) for i, (k, p) in enumerate(patterns.items())])
-    value = F.regexp_extract
-    long_enough = F.filter("assign", lambda s: F.length(value(s["value"], ASSIGN, 2)) >= ASSIGNED_LENGTH)
-    rows = rows.select("doc_id", F.array_sort(F.concat(long_enough, "access", "hex")).alias("base"), "random")
-    free = F.filter(
-        "random",
-        lambda s: ~F.exists("base", lambda b: (b["start"] < s["finish"]) & (s["start"] < b["finish"])),
+    patterns = [*PATTERNS.values(), CANDIDATE]
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    pieces = texts.select("doc_id", "row", F.inline_outer(F.concat(*[_pieces("text", p, i) for i, p in enumerate(patterns)])))
+    length = F.length("value")
+    finish = F.sum(F.col("before") + length).over(Window.partitionBy("row", "rank").orderBy("i")).cast("int")
+    spans = pieces.withColumn("finish", finish).withColumn("start", F.col("finish") - length)
+    short = (F.col("rank") == 0) & (F.length(F.regexp_extract("value", ASSIGN, 2)) < ASSIGNED_LENGTH)
+    spans = spans.withColumn("base", F.coalesce((F.col("rank") < len(PATTERNS)) & ~short, F.lit(False)))
+    onward, back = Window.partitionBy("row").orderBy("start", "rank"), Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank"))
+    reached, next_start = F.max(F.when(F.col("base"), F.col("finish"))), F.min(F.when(F.col("base"), F.col("start")))
+    free = F.coalesce(reached.over(onward) <= F.col("start"), F.lit(True)) & F.coalesce(
+        next_start.over(back) >= F.col("finish"), F.lit(True)
     )
-    return rows.select("doc_id", "base", free.alias("candidates"))
+    # A key has two kinds of letters and digits at least.
+    mixed = sum(F.col("value").rlike(kind).cast("int") for kind in ("[0-9]", "[A-Z]", "[a-z]")) > 1
+    candidate = F.coalesce((F.col("rank") == len(PATTERNS)) & mixed & free, F.lit(False))
+    return spans.select("doc_id", "row", "start", "rank", "finish", "value", "base", candidate.alias("candidate"))
 
 
 def frequent_words(docs: DataFrame, least_texts: int) -> DataFrame:
@@ -81,23 +77,21 @@ def labelled_samples(found: DataFrame, words: DataFrame) -> DataFrame:
     joined to itself tells as much as one joined to others. Candidates are never
     learned from, however many there are. Equal strings count once.
     """
-    bare = F.transform(
-        "base", lambda s: F.when(s["rank"] == 0, F.regexp_extract(s["value"], ASSIGN, 2)).otherwise(s["value"])
-    )
-    matches = found.select(F.explode(bare).alias("value"), F.lit(True).alias("secret")).distinct()
+    bare = F.when(F.col("rank") == 0, F.regexp_extract("value", ASSIGN, 2)).otherwise(F.col("value"))
+    matches = found.where("base").select(bare.alias("value"), F.lit(True).alias("secret")).distinct()
     word, number = F.col("word"), F.pmod(F.xxhash64("word"), F.lit(10**6)).cast("string")
     snake, kebab, path = (F.concat_ws(mark, word, word, number, number, word) for mark in "_-/")
-    camel, capitals = F.concat(word, F.initcap("word"), F.initcap("word"), number), F.upper(snake)
+    named = F.concat(word, F.initcap("word"), F.initcap("word"))
+    camel, capitals = F.concat_ws("_", named, F.concat(named, number)), F.upper(snake)
     random = F.base64(F.unhex(F.sha2("word", 256)))
     known = [(F.concat_ws("_", snake, kebab, path, camel, capitals), False), (random, True)]
     samples = F.array(*[F.struct(value.alias("value"), F.lit(secret).alias("secret")) for value, secret in known])
     return matches.union(words.select(F.inline(samples)))
 
 
-def _transition(text: Column, at: Column) -> Column:
-    """A number for the two characters from position ``at`` (from 1) on."""
-    code = lambda i: F.ascii(F.substring(text, i, F.lit(1))) % CODES
-    return code(at) * CODES + code(at + 1)
+def _codes(text: str) -> Column:
+    """The characters of ``text`` as numbers below ``CODES``."""
+    return F.transform(F.split(text, ""), lambda c: F.ascii(c) % CODES)
 
 
 def _kind(code: Column) -> Column:
@@ -114,10 +108,9 @@ def character_models(samples: DataFrame) -> DataFrame:
     capital to digit that no sample has still tells something. Without samples
     all ratios are zero.
     """
-    steps = samples.where(F.length("value") > 1).select(
-        "secret", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at"), "value"
-    )
-    counts = steps.groupBy(_transition(F.col("value"), F.col("at")).alias("id")).agg(
+    codes = samples.where(F.length("value") > 1).select("secret", _codes("value").alias("codes"))
+    pairs = F.zip_with(F.slice("codes", F.lit(1), F.size("codes") - 1), F.slice("codes", F.lit(2), F.size("codes")), lambda a, b: a * CODES + b)
+    counts = codes.select("secret", F.explode(pairs).alias("id")).groupBy("id").agg(
         F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("ordinary")
     )
     every = samples.sparkSession.range(CODES * CODES).join(F.broadcast(counts), "id", "left").fillna(0)
@@ -128,7 +121,8 @@ def character_models(samples: DataFrame) -> DataFrame:
         total = lambda *keys: F.sum(label).over(Window.partitionBy(*keys))
         alike = F.count(F.lit(1)).over(Window.partitionBy("first", "to"))
         kinds = (total("from", "to") + 1) / (total("from") + 4) / alike
-        return (F.col(label) + SMOOTHING * kinds) / (total("first") + SMOOTHING)
+        seen = F.coalesce(F.try_divide(F.col(label), total("first")), kinds)
+        return (1 - KINDS_SHARE) * seen + KINDS_SHARE * kinds
 
     ratios = every.select("id", F.log(chance("random") / chance("ordinary")).alias("ratio"))
     return ratios.agg(F.array_sort(F.collect_list(F.struct("id", "ratio")))["ratio"].alias("ratios"))
@@ -152,23 +146,24 @@ def find_secrets(
     if samples is None:
         samples = labelled_samples(found, frequent_words(docs, least_texts))
     models = stored(character_models(samples)).scalar()
-    rows = found.withColumn("ratios", F.when(F.size("candidates") > 0, models))
+    rows = found.withColumn("ratios", F.when(F.col("candidate"), models))
 
-    def looks_random(span: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(span["value"]) - 1)
-        ratio = lambda at: F.get("ratios", _transition(span["value"], at))
-        return F.aggregate(places, F.lit(0.0), lambda total, at: total + ratio(at)) > least_ratio
+    def step(seen: Column, code: Column) -> Column:
+        ratio = F.when(seen["last"] >= 0, F.get("ratios", seen["last"] * CODES + code)).otherwise(0.0)
+        return F.struct(code.alias("last"), (seen["total"] + ratio).alias("total"))
 
-    spans = F.array_sort(F.concat("base", F.filter("candidates", looks_random)))
-    return rows.select("doc_id", spans.alias("spans"))
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+    random = F.when(F.col("candidate"), F.aggregate(_codes("value"), start, step, lambda seen: seen["total"]) > least_ratio)
+    kept = F.when(F.col("base") | F.coalesce(random, F.lit(False)), F.struct("start", "rank", "finish", "value"))
+    spans = F.sort_array(F.collect_list(kept)).cast(SPANS).alias("spans")
+    return rows.groupBy("row").agg(F.first("doc_id").alias("doc_id"), spans).drop("row")
 
 
 def redact_secrets(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every string that ``spans`` found for their ``doc_id`` replaced by ``mark``."""
-    values = spans.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("found_id"))
-    values = values.agg(F.array_distinct(F.flatten(F.collect_list("spans.value"))).alias("found_values"))
-    joined = docs.join(values, docs["doc_id"] == values["found_id"], "left")
-    clean = F.aggregate(
-        F.coalesce("found_values", F.array().cast("array<string>")), docs["text"], lambda t, v: F.replace(t, v, F.lit(mark))
-    )
-    return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    values = spans.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("id"))
+    values = values.agg(F.array_distinct(F.flatten(F.collect_list("spans.value"))).alias("values")).alias("found")
+    joined = docs.alias("docs").join(values, F.col("docs.doc_id") == F.col("found.id"), "left")
+    none = F.array().cast("array<string>")
+    clean = F.aggregate(F.coalesce("found.values", none), F.col("docs.text"), lambda t, v: F.replace(t, v, F.lit(mark)))
+    return joined.select(*[clean.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])

@@ -19,6 +19,7 @@ BEGINNINGS = (4, 5, 6)
 STRIPPED = ".,;:!?\"'()[]{}*#$%&|<>-_"
 TERM_SPACE = 1 << 22
 REMEMBERED = 1 << 17
+PENALTY = 0.01  # on large weights and factors, so that terms that tell nothing stay near zero
 
 
 class Terms(dict):
@@ -61,17 +62,19 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[active].sum() + pairs, -30, 30))))
 
 
-def telling_terms(pos: np.ndarray, neg: np.ndarray, n_pos: int, n_neg: int, terms: int = 8192) -> np.ndarray:
-    """The hashes that differ most in frequency between both labels, by a two-sample test.
+def choose_terms(pos: np.ndarray, neg: np.ndarray, n_pos: int, n_neg: int, least_share: float = 0.02) -> np.ndarray:
+    """The hashes of the terms to learn: those in at least ``least_share`` of all texts, and those that tell by themselves.
 
     ``pos`` and ``neg`` have for every hash the number of texts with it, of ``n_pos`` toxic and ``n_neg`` other ones.
+    A term as common under both labels may still be half of a telling pair, so common ones are kept whatever they
+    tell, but for those that nearly all texts hold. Rarer ones have too few pairs to learn from and are kept if their
+    frequency differs between the labels.
     """
-    n_pos, n_neg = max(n_pos, 1), max(n_neg, 1)
-    share = (pos + neg + 1) / (n_pos + n_neg + 2)
+    n_pos, n_neg, texts = max(n_pos, 1), max(n_neg, 1), pos + neg
+    share = (texts + 1) / (n_pos + n_neg + 2)
     z = np.abs(pos / n_pos - neg / n_neg) / np.sqrt(share * (1 - share) * (1 / n_pos + 1 / n_neg))
-    z[pos + neg < 3] = 0
-    best = np.argsort(-z, kind="stable")[:terms]
-    return best[z[best] > 3]
+    least, most = least_share * (n_pos + n_neg), (1 - least_share) * (n_pos + n_neg)
+    return np.flatnonzero((texts >= 3) & ((z > 3) | (texts >= least) & (texts <= most)))
 
 
 def term_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
@@ -117,10 +120,10 @@ def fit(
             sums[0] += error**2
             machine.bias -= 0.1 * error / np.sqrt(sums[0])
             if len(a):
-                step = error + 1e-4 * weights[a]
+                step = error + PENALTY * weights[a]
                 sums[1][a] += step**2
                 weights[a] -= 0.1 * step / np.sqrt(sums[1][a])
-                step = error * (factors[a].sum(axis=0) - factors[a]) + 1e-3 * factors[a]
+                step = error * (factors[a].sum(axis=0) - factors[a]) + PENALTY * factors[a]
                 sums[2][a] += step**2
                 factors[a] -= 0.02 * step / np.sqrt(sums[2][a])
     return machine
@@ -132,24 +135,26 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> Factoriz
     At most ``most_rows`` labelled rows are used, those with the smallest hash
     of their id. The terms are chosen by counts over the whole texts, and only
     those reach the driver, so that is bounded at every size of the input.
+    A document with several labels is toxic if one of them says so; repeated
+    documents are each a sample of their own.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
-    telling = telling_terms(*term_counts(texts))
-    places = {int(h): i for i, h in enumerate(telling)}
+    terms = choose_terms(*term_counts(texts))
+    places = {int(h): i for i, h in enumerate(terms)}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms(places)
+        chosen_terms = Terms(places)
         for batch in batches:
-            found = [np.sort(terms.of(t.as_py())).astype(np.int32) for t in batch.column("text")]
+            found = [np.sort(chosen_terms.of(t.as_py())).astype(np.int32) for t in batch.column("text")]
             toxic = batch.column("toxic").cast(pa.int32())
             yield pa.record_batch({"toxic": toxic, "terms": pa.array([f.tobytes() for f in found], pa.binary())})
 
     rows = texts.mapInArrow(scan, "toxic int, terms binary").toArrow()
     # A fixed order makes equal inputs give equal machines.
     rows = sorted(zip(rows["terms"].to_pylist(), rows["toxic"].to_pylist()))[:most_rows]
-    return fit([np.frombuffer(t, np.int32) for t, _ in rows], np.array([y == 1 for _, y in rows], bool), telling)
+    return fit([np.frombuffer(t, np.int32) for t, _ in rows], np.array([y == 1 for _, y in rows], bool), terms)
 
 
 def toxicity_scores(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
