@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ class Terms(dict):
     def of(self, text: str | None) -> np.ndarray:
         """The different terms of a whole text."""
         words = set((text or "").lower().split())
-        return np.fromiter({h for w in words for h in self[w]}, np.int64)
+        return np.fromiter(set(chain.from_iterable(map(self.__getitem__, words))), np.int64)
 
 
 @dataclass
@@ -55,14 +56,16 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def score(self, active: np.ndarray) -> float:
-        """The probability that a text with these terms (places, not hashes) is toxic."""
-        factors = self.factors[active]
-        pairs = (factors.sum(axis=0) ** 2 - (factors**2).sum(axis=0)).sum() / 2
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[active].sum() + pairs, -30, 30))))
+    def table(self) -> np.ndarray:
+        """For every term its factors, and its weight less half their squares: a text needs the sum of its rows only."""
+        return np.column_stack([self.factors, self.weights - (self.factors**2).sum(axis=1) / 2])
 
+    def score(self, sums: np.ndarray) -> float:
+        """The probability that a text is toxic whose terms' rows of :meth:`table` have these ``sums``."""
+        return float(1 / (1 + np.exp(-np.clip(self.bias + sums[-1] + sums[:-1] @ sums[:-1] / 2, -30, 30))))
 
-def choose_terms(pos: np.ndarray, neg: np.ndarray, n_pos: int, n_neg: int, least_share: float = 0.02) -> np.ndarray:
+
+def choose_terms(pos: np.ndarray, neg: np.ndarray, n_pos: int, n_neg: int, least_share: float = 0.05) -> np.ndarray:
     """The hashes of the terms to learn: those in at least ``least_share`` of all texts, and those that tell by themselves.
 
     ``pos`` and ``neg`` have for every hash the number of texts with it, of ``n_pos`` toxic and ``n_neg`` other ones.
@@ -116,14 +119,16 @@ def fit(
     for _ in range(passes):
         for i in random.permutation(len(active)):
             a = active[i]
-            error = machine.score(a) - toxic[i]
+            own = factors[a]
+            total = own.sum(axis=0)
+            error = machine.score(np.append(total, weights[a].sum() - (own * own).sum() / 2)) - toxic[i]
             sums[0] += error**2
             machine.bias -= 0.1 * error / np.sqrt(sums[0])
             if len(a):
                 step = error + PENALTY * weights[a]
                 sums[1][a] += step**2
                 weights[a] -= 0.1 * step / np.sqrt(sums[1][a])
-                step = error * (factors[a].sum(axis=0) - factors[a]) + PENALTY * factors[a]
+                step = error * (total - own) + PENALTY * own
                 sums[2][a] += step**2
                 factors[a] -= 0.02 * step / np.sqrt(sums[2][a])
     return machine
@@ -165,9 +170,9 @@ def toxicity_scores(docs: DataFrame, machine: FactorizationMachine) -> DataFrame
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        terms = Terms(machine.index)
+        terms, table = Terms(machine.index), machine.table()
         for texts in batches:
-            yield pd.Series([machine.score(terms.of(t)) for t in texts], dtype=float)
+            yield pd.Series([machine.score(table[terms.of(t)].sum(axis=0)) for t in texts], dtype=float)
 
     return docs.withColumn("score", score("text"))
 
