@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from campaign_metrics.plans import audience, cleaning, coupons, revenue
+from campaign_metrics.plans import audience, audits, cleaning, coupons, revenue
 from tests.fixtures import write_inputs
 
 D = Decimal
@@ -142,3 +142,32 @@ def test_order_line_counts_cover_all_taxed_statuses(spark, inputs):
 def test_daily_spend_base(spark, inputs):
     got = {r.Date_fmt.isoformat(): r.total_daily_revenue for r in coupons.daily_spend_base(spark, inputs).collect()}
     assert got == {"2019-01-01": D("267.5"), "2019-01-02": D("0.0"), "2019-02-01": D("100.0"), "2019-02-02": D("0.0")}
+
+
+def test_order_status_counts(spark, inputs):
+    # One line each: order 100 has two statuses with an offer, and order 107 belongs to an unknown customer.
+    used = [(100, 1), (101, 2), (102, 2), (104, 4), (105, 4)]
+    want = [(*who, "Used", 1, 1) for who in used] + [(100, 1, "Clicked", 1, 1), (103, 3, "Not Used", 1, 1), (106, 4, None, 1, 0)]
+    assert sorted(rows(revenue.order_status_counts(spark, inputs)), key=str) == sorted(want, key=str)
+
+
+def test_profile_inputs(spark, inputs):
+    got = {(r.table_name, r.column_name): (r.data_type, r.row_count, r.null_count) for r in audits.profile_inputs(spark, inputs).collect()}
+    assert len(got) == 8 + 4 + 4 + 3 + 2
+    assert got["order_lines", "Delivery_Charges"] == ("decimal(12,2)", 10, 1)
+    assert {k: v[2] for k, v in got.items() if v[2]} == {("order_lines", "Delivery_Charges"): 1, ("order_lines", "Coupon_Status"): 1}
+
+
+def test_unallocated_spend(spark, inputs):
+    # 1/2 has no lines and 2/2 no revenue. On 1/1, 60 of 267.5 was not redeemed, on 2/1, 20 of 100.
+    (row,) = rows(coupons.unallocated_spend(spark, inputs))
+    assert row[:3] == (2019, D("15.00"), 70)
+    assert row[3:] == pytest.approx((50.5 * 60 / 267.5 + 80.25 * 0.2, 101 * 60 / 267.5 + 200 * 0.2))
+
+
+def test_coupon_scorecard_counts(spark, inputs):
+    got = {r.Coupon_Code: (r.eligible_lines, r.used_lines, r.redemption_rate) for r in coupons.coupon_scorecard(spark, inputs).collect()}
+    assert got == {
+        "TEE10": (3, 2, D("0.67")), "MUG10": (2, 1, D("0.50")), "TEE20": (1, 1, D("1.00")),
+        "MUG20": (2, 1, D("0.50")), "PAD20": (1, 0, D("0.00")),
+    }
