@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import warnings
 from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BINS = 16
 # With a least rate, no kind of text is taken less often than this share of the mean in the domain that is to grow least.
 LEAST_SHARE = 1 / 16
+# The fit ends when every domain is this close to its target share, or when a step changes the shares by less than STILL.
+CLOSE = 1e-3
+STILL = 1e-5
 # Shares that tell kinds of text apart, each from 0 to 1, and the number of words on a log scale.
 FEATURES = {
     "symbols": r"[^\p{L}\p{N}\s.,;:'\"()-]+",
@@ -72,21 +77,33 @@ def domain_posteriors(binned: DataFrame, labelled: DataFrame, domains: list) ->
 
 
 def fitted_rates(
-    profiles: DataFrame, weights: list[float], scale: float | None, steps: int, pull: float, least_rate: float
+    profiles: DataFrame, weights: list[float], scale: float | None, steps: int, least_rate: float
 ) -> DataFrame:
     """``profiles`` (``posterior``, ``tokens``) with the ``rate`` that least squares gives to each.
 
-    Minimises the squared relative errors of the expected domain totals plus
-    ``pull`` times the squared distance of the rates from ``scale``, over rates
-    of zero or more, by projected gradient steps. Each step is one aggregation
-    over all profiles; only one number per domain reaches the driver.
+    Minimises the squared errors of the expected domain totals over rates of
+    zero or more, by projected gradient steps from ``scale``. Errors are weighed
+    by how far the domains overlap in the documents whose rates can still fall,
+    so that few steps do even where posteriors are alike. Each step is one
+    aggregation over all profiles; only some numbers per pair of domains reach
+    the driver. Steps end once the targets are met. If no rates meet them, or
+    ``steps`` is too low, a warning tells the shares reached.
 
     The rates are proportional to ``scale``, so raising all of them until the
     smallest is ``least_rate`` leaves the domains' shares as fitted.
     """
     domains = range(len(weights))
-    expected = lambda rate: [F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(k))) for k in domains]
-    have = [x or 0.0 for x in profiles.agg(*expected(F.lit(1.0))).first()]
+    share = lambda k: F.get("posterior", F.lit(k))
+
+    def sums(rated: DataFrame, bound: float) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and of each pair of domains where the rate is above ``bound``."""
+        free = F.when(F.col("rate") > bound, F.col("tokens")).otherwise(0)
+        pairs = [F.sum(free * share(j) * share(k)) for j in domains for k in domains]
+        found = rated.agg(*[F.sum(F.col("rate") * F.col("tokens") * share(k)) for k in domains], *pairs).first()
+        found = np.array([x or 0.0 for x in found], float)
+        return found[: len(weights)], found[len(weights) :].reshape(len(weights), -1)
+
+    have = sums(profiles.withColumn("rate", F.lit(1.0)), 0.0)[0].tolist()
     total = sum(have) or 1.0
     targets = [w / sum(weights) for w in weights]
     shares = [max(x / total, 1e-9) for x in have]
@@ -95,11 +112,19 @@ def fitted_rates(
         scale = unshrunk
     bound = LEAST_SHARE * scale / unshrunk if least_rate > 0 else 0.0
     rated = profiles.withColumn("rate", F.lit(float(scale)))
-    for _ in range(steps):
-        got = [x or 0.0 for x in rated.agg(*expected(F.col("rate"))).first()]
-        errors = [(g / total - scale * t) / s for g, t, s in zip(got, targets, shares)]
-        slope = sum((F.get("posterior", F.lit(k)) * e for k, e in enumerate(errors)), pull * (F.col("rate") - scale))
-        rated = stored(rated.withColumn("rate", F.greatest(F.lit(bound), F.col("rate") - slope / (1 + pull))))
+    wanted = scale * total * np.array(targets)
+    got, overlap = sums(rated, bound)
+    moved, step = np.inf, 0
+    while any(have) and abs(got - wanted).max() > CLOSE * scale * total:
+        if step == steps or moved < STILL * scale * total:
+            reached = ", ".join(f"{x:.3f}" for x in got / got.sum())
+            warnings.warn(f"after {step} steps the domains' shares of all tokens are {reached}, not their targets")
+            break
+        slope = np.linalg.pinv(overlap, rcond=1e-9) @ (got - wanted)
+        change = sum((share(k) * float(x) for k, x in enumerate(slope)), F.lit(0.0))
+        rated = stored(rated.withColumn("rate", F.greatest(F.lit(bound), F.col("rate") - change)))
+        last, (got, overlap) = got, sums(rated, bound)
+        moved, step = abs(got - last).max(), step + 1
     smallest = rated.agg(F.min("rate")).first()[0] if least_rate > 0 else None
     if smallest is not None and smallest < least_rate:
         raised = F.greatest(F.lit(float(least_rate)), F.col("rate") * (least_rate / smallest))
@@ -112,8 +137,7 @@ def mixing_rates(
     labelled: DataFrame,
     weights: dict,
     scale: float | None = None,
-    steps: int = 12,
-    pull: float = 1e-3,
+    steps: int = 50,
     least_rate: float = 0.0,
 ) -> DataFrame:
     """How often to take each document so that the domains' tokens match ``weights``.
@@ -135,7 +159,7 @@ def mixing_rates(
     binned = stored(surface_bins(docs))
     scored = stored(domain_posteriors(binned, labelled, list(weights)))
     profiles = stored(scored.groupBy("bins", "posterior").agg(F.sum("tokens").alias("tokens")))
-    rates = fitted_rates(profiles, list(weights.values()), scale, steps, pull, least_rate)
+    rates = fitted_rates(profiles, list(weights.values()), scale, steps, least_rate)
     return scored.join(rates.select("bins", "rate"), "bins").select("doc_id", "tokens", "posterior", "rate")
 
 
