@@ -151,6 +151,11 @@ def test_order_status_counts(spark, inputs):
     assert sorted(rows(revenue.order_status_counts(spark, inputs)), key=str) == sorted(want, key=str)
 
 
+def test_repeated_customer_ids_are_never_broadcast(spark, inputs, capsys):
+    revenue.order_status_counts(spark, inputs).explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin") == 1  # the offers
+
+
 def test_profile_inputs(spark, inputs):
     got = {(r.table_name, r.column_name): (r.data_type, r.row_count, r.null_count) for r in audits.profile_inputs(spark, inputs).collect()}
     assert len(got) == 8 + 4 + 4 + 3 + 2
