@@ -11,7 +11,8 @@ import pytest
 from campaign_metrics.plans import cleaning, publishing, revenue
 from campaign_metrics.plans.inputs import output_root
 from campaign_metrics.sources import sinks
-from campaign_metrics.sources.readers import read_raw_inputs
+from campaign_metrics.sources.readers import read_csv, read_raw_inputs
+from campaign_metrics.sources.schemas import INPUT_SCHEMAS
 from campaign_metrics.sources.sinks import publish_tables, published_table
 from tests.fixtures import SALES, SPEND, write_inputs
 
@@ -120,6 +121,22 @@ def test_imports_are_exact(spark, scratch):
         assert got.schema == want.schema and rows(got) == rows(want)
 
 
+@pytest.mark.parametrize("text, shared", [('"Shirts, 5"" wide",x', True), ('5" wide,', True), ('"two\nlines",x', False), ('5" wide,"two\nlines"', False)])
+def test_large_exports_are_shared_out_among_tasks(spark, scratch, text, shared):
+    with open(f"{scratch}/rates.csv", "w") as file:
+        file.write("Product_Category,GST\n" + "".join(f"category {i},18%\n" for i in range(5000)) + text + "\n")
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        read = read_csv(spark, f"{scratch}/rates.csv", INPUT_SCHEMAS["gst_rates"])
+        assert (read.rdd.getNumPartitions() > 1) == shared and len(set(rows(read))) == 5001
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+
+
 @pytest.mark.parametrize(
     "text",
     [
