@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from campaign_metrics.sources.sinks import commit, commit_log, new_folder, publi
 
 UNDATED = 0  # the year under which rows without a date are stored
 SLICE = "year_of_row"
+# Files that a task keeps open, one per year; a task with more years than this sorts its rows.
+OPEN_FILES = 16
 
 
 def _row_count(df: DataFrame, **labels: Column) -> DataFrame:
@@ -83,13 +87,28 @@ def imported_inputs(spark: SparkSession, exports_dir: str, root: str | None = No
     return os.path.dirname(folders["order_lines"][0])
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _write_by_year(df: DataFrame, day: str | None, folder: str, name: str) -> dict[int, str]:
-    """Write ``df`` once, split by the year of ``day`` if given; return each part's folder by year."""
+    """Write ``df`` once, split by the year of ``day`` if given; return each part's folder by year.
+
+    Tasks write all years side by side, as sorting their rows by year would take memory for all of them.
+    """
     path = os.path.join(folder, name)
     # An empty part keeps the columns of a table without rows.
     df.limit(0).write.parquet(f"{path}/empty")
     year = F.coalesce(F.year(day), F.lit(UNDATED)) if day else F.lit(UNDATED)
-    df.withColumn(SLICE, year).write.partitionBy(SLICE).parquet(f"{path}/rows")
+    with _setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        df.withColumn(SLICE, year).write.partitionBy(SLICE).parquet(f"{path}/rows")
     years = [r[0] for r in df.sparkSession.read.parquet(f"{path}/rows").select(SLICE).distinct().collect()]
     return {-1: f"{path}/empty"} | {y: f"{path}/rows/{SLICE}={y}" for y in years}
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from campaign_metrics.plans import cleaning, publishing, revenue
 from campaign_metrics.plans.inputs import output_root
@@ -69,6 +70,17 @@ def test_versions_stay_and_hold_all_years_until_theirs(spark, scratch, monkeypat
     assert published_table(spark, base, "online_sales_fmt", 2021).count() == 12
 
 
+def test_years_are_written_side_by_side(spark, scratch, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(publishing, "OPEN_FILES", 2)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.update({path: int(spark.conf.get(name))}) or write(self, path))
+    lines = [(1, i, f"1/1/{2018 + i % 3}", "Shirts", 1, None, None, None) for i in range(90)]  # more years than open files
+    sizes = publishing.publish_versions(spark, write_inputs(f"{scratch}/in", order_lines=lines), f"{scratch}/out")
+    assert sizes.where("is_current and table_name = 'online_sales_fmt'").first().row_count == 90
+    assert [n for path, n in seen.items() if path.endswith("online_sales_fmt/rows")] == [2] and spark.conf.get(name) == before
+
+
 def test_cleaning_accepted_rows_never_fails(spark, scratch):
     bad = [(1, 1, text, "Shirts", 1, None, None, None) for text in ("2/30/2019", "", " 1/1/2019", "1/1/2019\n", "1/1/2019x")]
     rates = [("Shirts", "18%"), ("Mugs", "12.5%"), ("Pads", "%"), ("Toys", None), ("Caps", "99999999999")]
