@@ -40,7 +40,8 @@ def redemption_scores(sales: DataFrame, coupons: DataFrame, customers: DataFrame
     location and tenure segment, tell on the month's lines. Nothing of the latest month is used. Customers who always
     redeemed never score below their own share, and those who never did never above it.
     """
-    months = monthly_redemptions(sales, coupons, customers)
+    # Kept while the model is fitted, so that the lines are read once for it and once for the scores.
+    months = monthly_redemptions(sales, coupons, customers).persist()
     latest = months.agg(F.max("month")).first()[0]
     earlier = months.where(F.col("month") < F.lit(latest))
     lines, redeemed = earlier.agg(F.coalesce(F.sum("lines"), F.lit(0)), F.coalesce(F.sum("redeemed"), F.lit(0))).first()
@@ -60,7 +61,11 @@ def redemption_scores(sales: DataFrame, coupons: DataFrame, customers: DataFrame
             F.struct(F.lit(0.0).alias("label"), (F.col("lines") - F.col("redeemed")).cast("double").alias("weight")),
         )
         past = earlier.select("*", so_far("lines"), so_far("redeemed")).join(attributes, ["CustomerID"])
-        samples = past.select(*ATTRIBUTES, evidence, F.inline(outcomes)).where(F.col("weight") > 0)
+        # Customers who were alike at the time make one sample, so samples grow far slower than customers do.
+        alike = past.groupBy(*ATTRIBUTES, "lines_before", "redeemed_before").agg(
+            F.sum("lines").alias("lines"), F.sum("redeemed").alias("redeemed")
+        )
+        samples = alike.select(*ATTRIBUTES, evidence, F.inline(outcomes)).where(F.col("weight") > 0).persist()
         model = Pipeline(
             stages=[
                 FeatureHasher(inputCols=ATTRIBUTES, outputCol="attributes", numFeatures=256),
@@ -68,6 +73,7 @@ def redemption_scores(sales: DataFrame, coupons: DataFrame, customers: DataFrame
                 LogisticRegression(weightCol="weight", regParam=1e-3),
             ]
         ).fit(samples)
+        samples.unpersist()
         now = model.transform(now)
         learned = vector_to_array("probability")[1]
         always = F.col("redeemed_before") == F.col("lines_before")
@@ -77,5 +83,6 @@ def redemption_scores(sales: DataFrame, coupons: DataFrame, customers: DataFrame
             .when(F.col("redeemed_before") == 0, F.least(learned, own))
             .otherwise(learned)
         )
+    months.unpersist()
     bounded = F.greatest(F.least(score, F.lit(1 - CERTAIN)), F.lit(CERTAIN))
     return now.select("CustomerID", bounded.alias("redeem_probability"))

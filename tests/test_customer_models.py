@@ -10,9 +10,12 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from campaign_metrics.operators.redemption import redemption_scores
 from campaign_metrics.operators.spend_effect import spend_effects
 from campaign_metrics.plans import audience, coupons
+from campaign_metrics.plans.inputs import load_clean_inputs
 from tests.fixtures import write_inputs
 
 D = Decimal
@@ -69,6 +72,15 @@ def test_lines_of_the_score_month_change_no_score(spark, scratch, habits):
     assert first == pytest.approx(second, rel=1e-6)
 
 
+def test_scores_read_the_lines_twice(spark, scratch, habits):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda status: read.add(1) or status).asNondeterministic()
+    t = load_clean_inputs(spark, write_inputs(scratch, order_lines=habits, shoppers=SHOPPERS, coupon_offers=OFFERS))
+    sales = t.sales.withColumn("Coupon_Status", counted("Coupon_Status"))
+    assert len(redemption_scores(sales, t.coupons, t.customers).collect()) == 70
+    assert len(habits) <= read.value <= 2 * len(habits)
+
+
 @pytest.mark.parametrize("lines", [[], [line(1, 1, "1/2/2020", status="Used")], [line(1, 1, None)]])
 def test_scores_without_a_past(spark, scratch, lines):
     folder = write_inputs(scratch, order_lines=lines, shoppers=SHOPPERS[:3], coupon_offers=OFFERS)
