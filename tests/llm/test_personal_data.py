@@ -66,6 +66,17 @@ def test_contexts_of_known_numbers_reveal_others(spark):
     assert learned == {("phone", n) for n in ("614-5550", "7001-4410", "8005-1234", "9005-7771")}
 
 
+def test_texts_without_numbers_count_against_a_context(spark):
+    numbers = [f"send a fax +1 (614) 555-{2000 + i} now" for i in range(6)] + ["or fax 614-7771 instead"]
+    learned = []
+    for others in ([], ["my fax is broken"] * 20):
+        docs = spark.createDataFrame(list(enumerate(numbers + others)), "doc_id long, text string")
+        found = find_personal_data(docs).collect()
+        assert len(found) == len(numbers + others)
+        learned.append([r.doc_id for r in found for s in r.spans if s.learned])
+    assert learned == [[6], []]
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
